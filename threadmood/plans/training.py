@@ -4,7 +4,7 @@ Two independent binomial logistic regressions share one binary bag-of-terms
 vocabulary: *positive* (label ``'1'``, decision threshold 0.2) and *negative*
 (label ``'-1'``, threshold 0.25).  A comment can be both.  For each
 classifier the labelled pairs are split into a training and a held-out half;
-five-fold cross-validation over the regularisation grid picks the setting on
+k-fold cross-validation over the regularisation grid picks the setting on
 the training half, the chosen model is refitted on that half, and its area
 under ROC is measured on the held-out half.
 
@@ -16,12 +16,13 @@ nothing else.
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +58,7 @@ class TrainingConfig:
     max_terms: int = MAX_TERMS
     split_weights: tuple[float, float] = (0.5, 0.5)
     seed: int = 0
-    parallelism: int = 5
+    parallelism: int = 8
 
     def describe(self) -> str:
         return repr(self)
@@ -123,34 +124,54 @@ class FittedClassifier:
     heldout_auc: float | None
 
 
-def cross_validate(features: DataFrame, clf: Classifier, config: TrainingConfig) -> FittedClassifier:
-    """Select the regularisation on the training half by k-fold AUC, refit, score the held-out half."""
-    split = with_split(features, clf, config)
-    train = split.filter(F.col("half") == 0)
-    heldout = split.filter(F.col("half") == 1)
-    lr = logistic(clf, config)
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(config.reg_params)).build()
-    cv = CrossValidator(
-        estimator=lr,
-        estimatorParamMaps=grid,
-        evaluator=evaluator(clf),
-        numFolds=config.folds,
-        foldCol="fold",
-        parallelism=config.parallelism,
-        seed=config.seed,
-    )
-    cv_model = cv.fit(train)
-    best = cv_model.bestModel
-    metrics = [float(m) for m in cv_model.avgMetrics]
-    best_reg = float(best.getRegParam())
-    counts = {r["half"]: r["n"] for r in split.groupBy("half").agg(F.count(F.lit(1)).alias("n")).collect()}
-    heldout_rows = int(counts.get(1, 0))
-    held_auc = None
-    if heldout_rows:
-        scored = best.transform(heldout)
-        has_both = scored.agg(F.countDistinct(clf.target)).first()[0] == 2
-        held_auc = float(evaluator(clf).evaluate(scored)) if has_both else None
-    return FittedClassifier(clf, best, best_reg, metrics, int(counts.get(0, 0)), heldout_rows, held_auc)
+def _fold_auc(lr: LogisticRegression, reg: float, clf: Classifier, train: DataFrame, fold: int) -> float:
+    model = lr.copy({lr.regParam: reg}).fit(train.filter(F.col("fold") != fold))
+    value = evaluator(clf).evaluate(model.transform(train.filter(F.col("fold") == fold)))
+    return float(value)
+
+
+def fit_classifiers(features: DataFrame, config: TrainingConfig) -> list[FittedClassifier]:
+    """Cross-validate, refit and evaluate every classifier.
+
+    Every (classifier, setting, fold) fit is an independent Spark job, so
+    they are submitted together from a thread pool of ``parallelism``
+    threads; the refits and held-out evaluations run the same way.  Each
+    fit is itself distributed (gradients are tree-aggregated over the
+    partitions of the cached feature table).
+    """
+    splits = {clf.name: with_split(features, clf, config) for clf in CLASSIFIERS}
+    trains = {name: df.filter(F.col("half") == 0) for name, df in splits.items()}
+    estimators = {clf.name: logistic(clf, config) for clf in CLASSIFIERS}
+    tasks = [(clf, reg, k) for clf in CLASSIFIERS for reg in config.reg_params for k in range(config.folds)]
+    with ThreadPoolExecutor(max_workers=max(1, config.parallelism)) as pool:
+        aucs = list(
+            pool.map(lambda t: _fold_auc(estimators[t[0].name], t[1], t[0], trains[t[0].name], t[2]), tasks)
+        )
+        metrics: dict[tuple[str, float], list[float]] = {}
+        for (clf, reg, _), value in zip(tasks, aucs):
+            metrics.setdefault((clf.name, reg), []).append(value)
+        averages = {key: sum(v) / len(v) for key, v in metrics.items()}
+
+        def best_reg(clf: Classifier) -> float:
+            scored = [(reg, averages[(clf.name, reg)]) for reg in sorted(config.reg_params)]
+            return max(scored, key=lambda p: (-math.inf if math.isnan(p[1]) else p[1], -p[0]))[0]
+
+        def refit(clf: Classifier) -> FittedClassifier:
+            reg = best_reg(clf)
+            lr = estimators[clf.name]
+            model = lr.copy({lr.regParam: reg}).fit(trains[clf.name])
+            split = splits[clf.name]
+            counts = {r["half"]: r["n"] for r in split.groupBy("half").agg(F.count(F.lit(1)).alias("n")).collect()}
+            heldout = split.filter(F.col("half") == 1)
+            held_auc = None
+            if counts.get(1, 0):
+                scored = model.transform(heldout)
+                if scored.agg(F.countDistinct(clf.target)).first()[0] == 2:
+                    held_auc = float(evaluator(clf).evaluate(scored))
+            avg = [averages[(clf.name, r)] for r in config.reg_params]
+            return FittedClassifier(clf, model, reg, avg, int(counts.get(0, 0)), int(counts.get(1, 0)), held_auc)
+
+        return list(pool.map(refit, CLASSIFIERS))
 
 
 def grid_metrics(fitted: list[FittedClassifier], config: TrainingConfig) -> list[tuple]:
@@ -190,7 +211,7 @@ def train_and_save(spark: SparkSession, pairs: DataFrame, path: str, config: Tra
     features = vectorizer.transform(stored).select(*PAIR_KEY, "features", "pos_label", "neg_label")
     features = features.persist()
     try:
-        fitted = [cross_validate(features, clf, config) for clf in CLASSIFIERS]
+        fitted = fit_classifiers(features, config)
     finally:
         features.unpersist()
     vocab_size = len(vectorizer.vocabulary)
