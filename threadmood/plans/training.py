@@ -61,7 +61,11 @@ class TrainingConfig:
     parallelism: int = 8
 
     def describe(self) -> str:
-        return repr(self)
+        """The settings that change the models (thread count does not)."""
+        return (
+            f"reg_params={self.reg_params} folds={self.folds} max_iter={self.max_iter} "
+            f"min_df={self.min_df} max_terms={self.max_terms} split={self.split_weights} seed={self.seed}"
+        )
 
 
 SUMMARY_SCHEMA = T.StructType(

@@ -1,58 +1,76 @@
 """Pass each comment on once from a stream of repeats and re-crawls.
 
-The first crawl of a comment is the row with the smallest ``retrieved_on``.
-Spark's ``dropDuplicates`` keeps whichever row of a micro-batch it meets
-first, which may be a later crawl, so this uses a keyed stateful operator:
-per comment id the state is one flag, "already passed on".  In the batch
-where an id first appears, its rows are reduced to the earliest crawl and
-that row is emitted; later rows of the id, in any batch and after restarts,
-are dropped.  A group holds only the few crawls of one comment.
+The first crawl of a comment is its row with the smallest ``retrieved_on``;
+crawls arrive in ``retrieved_on`` order, but one micro-batch may hold
+several crawls of an id, and Spark's ``dropDuplicates`` keeps whichever of
+them it meets first.  So each micro-batch goes through ``FirstCrawlSink``:
+
+1. the batch is reduced to its earliest crawl per id (an aggregation with
+   map-side combining, all in the JVM);
+2. ids already passed on by earlier batches are removed with a left-anti
+   join against the id column of the sink's own finished output;
+3. the rows are written to a folder for that batch id, marked complete last.
+
+A batch replayed after a restart finds its folder complete and is skipped;
+a batch stopped half-way left no marker and is redone in a fresh attempt
+folder.  So every id is passed on exactly once.  Step 2 reads only the
+``id`` column, and the join broadcasts the batch side when it is small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from threadmood import workspace
+from threadmood.operators.latest import earliest_versions
 from threadmood.schemas import COMMENTS
+from threadmood.sources.tables import write_parquet
 from threadmood.streaming.io import run_to_end
 
-SEEN_STATE = "seen boolean"
+_IDS = T.StructType([T.StructField("id", T.StringType())])
+
+
+class FirstCrawlSink:
+    """``foreachBatch`` sink that appends each comment id once, as its first crawl."""
 
+    def __init__(self, path: str, schema: T.StructType = COMMENTS):
+        self.path = path.rstrip("/")
+        self.schema = schema
 
-def _first_crawl(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
-        return
-    earliest = rows.sort_values("retrieved_on", kind="mergesort").head(1)
-    state.update((True,))
-    yield earliest
+    def finished(self, spark: SparkSession) -> list[tuple[int, str]]:
+        out = []
+        for name in workspace.list_children(spark, self.path):
+            if name.startswith("batch=") and not name.endswith("-attempts"):
+                folder = f"{self.path}/{name}"
+                if workspace.is_complete(spark, folder):
+                    note = workspace.read_text(spark, f"{folder}/{workspace.DONE_MARKER}").strip()
+                    out.append((int(name.split("=", 1)[1]), note))
+        return sorted(out)
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        folder = f"{self.path}/batch={batch_id}"
+        if workspace.is_complete(spark, folder):
+            return
+        firsts = earliest_versions(batch.select(*[f.name for f in self.schema.fields]))
+        earlier = [p for b, p in self.finished(spark) if b < batch_id]
+        if earlier:
+            seen = spark.read.schema(_IDS).parquet(*earlier)
+            firsts = firsts.join(seen, "id", "left_anti")
+        attempt = f"{folder}-attempts/{workspace.new_run_dir(spark, 'batch').rsplit('/', 1)[-1]}"
+        write_parquet(firsts, attempt)
+        workspace.mark_complete(spark, folder, attempt)
 
-def first_crawls(comment_stream: DataFrame) -> DataFrame:
-    """The stream of first crawls, one row per comment id."""
-    cols = [f.name for f in COMMENTS.fields]
-    return comment_stream.select(*cols).groupBy("id").applyInPandasWithState(
-        _first_crawl,
-        outputStructType=COMMENTS,
-        stateStructType=SEEN_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    def read(self, spark: SparkSession) -> DataFrame:
+        paths = [p for _, p in self.finished(spark)]
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
 
 
 def stream_dedup_comments(comment_stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Run the de-duplicating stream to the end into Parquet at ``out_dir``; return its rows.
-
-    The file sink commits each batch through its own log, so a restart
-    neither loses nor repeats output files.
-    """
-    spark = comment_stream.sparkSession
-    writer = first_crawls(comment_stream).writeStream.format("parquet").outputMode("append").option("path", out_dir)
-    run_to_end(writer, checkpoint)
-    return spark.read.schema(COMMENTS).parquet(out_dir)
+    """Run the de-duplicating stream to the end into ``out_dir``; return the first crawls."""
+    sink = FirstCrawlSink(out_dir)
+    run_to_end(comment_stream.writeStream.foreachBatch(sink), checkpoint)
+    return sink.read(comment_stream.sparkSession)

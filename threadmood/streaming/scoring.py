@@ -17,9 +17,18 @@ from threadmood.schemas import SCORED
 from threadmood.streaming.io import run_to_end
 
 
-def scored_stream(comment_stream: DataFrame, submissions: DataFrame, model: PipelineModel) -> DataFrame:
-    """Streaming scored rows with the columns of the batch scored table."""
-    return score(scoring_candidates(comment_stream, submissions), model)
+def scored_stream(
+    comment_stream: DataFrame, submissions: DataFrame, model: PipelineModel, spread: int | None = None
+) -> DataFrame:
+    """Streaming scored rows with the columns of the batch scored table.
+
+    Scoring is the CPU-heavy part, so candidates are spread round-robin over
+    ``spread`` partitions (default: the cluster's cores) first; otherwise a
+    micro-batch made of few files would score on few cores.
+    """
+    spark = comment_stream.sparkSession
+    parts = spread or spark.sparkContext.defaultParallelism
+    return score(scoring_candidates(comment_stream, submissions).repartition(parts), model)
 
 
 def stream_score_comments(
