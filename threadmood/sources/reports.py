@@ -21,6 +21,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "lineSep": "\n",
+    # NULL is written as \N so that an empty string ("" in the file) stays empty.
+    "nullValue": "\\N",
 }
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,8 +80,12 @@ def stage_table(
     """
     quarantine = quarantine or f"{target.rstrip('/')}_quarantine"
     bad = None
+    parsed = None
     if fmt == "json":
-        raw = read_json(spark, source, schema, corrupt_column=CORRUPT)
+        # Parse every column once: which lines are corrupt depends on the
+        # full schema, so both outputs read the same (disk-backed) result.
+        raw = read_json(spark, source, schema, corrupt_column=CORRUPT).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = raw
         good = raw.filter(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
         bad = raw.filter(F.col(CORRUPT).isNotNull()).select(
             F.col(CORRUPT).alias("record"), F.lit("malformed_or_bad_type").alias("reason")
@@ -92,9 +97,13 @@ def stage_table(
         good, bad = _typed_from_parquet(read_parquet(spark, source), schema)
     else:
         raise ValueError(f"unknown source format {fmt!r}")
-    write_parquet(good, target, mode)
-    if bad is not None:
-        write_parquet(bad, quarantine, mode)
+    try:
+        write_parquet(good, target, mode)
+        if bad is not None:
+            write_parquet(bad, quarantine, mode)
+    finally:
+        if parsed is not None:
+            parsed.unpersist()
     staged = read_parquet(spark, target, schema)
     held = read_parquet(spark, quarantine, QUARANTINE_SCHEMA) if bad is not None else None
     return StagedTable(target, quarantine if bad is not None else None, staged, held)
