@@ -197,6 +197,20 @@ class TrainedBundle:
     vocabulary: DataFrame
 
 
+ROWS_PER_FEATURE_PARTITION = 20_000
+
+
+def feature_partitions(spark: SparkSession, rows: int) -> int:
+    """Partitions of the cached feature table: one per ~20k rows, at least 4.
+
+    Every optimizer iteration is one job over these partitions; a few
+    partitions keep tiny label sets from paying per-task overhead many times
+    over, while big label sets still spread over the cluster.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return int(max(min(4, cores), min(2 * cores, -(-rows // ROWS_PER_FEATURE_PARTITION))))
+
+
 def train_and_save(spark: SparkSession, pairs: DataFrame, path: str, config: TrainingConfig = TrainingConfig()) -> TrainedBundle:
     """Fit both classifiers on ``pairs`` and save everything below ``path``.
 
@@ -213,7 +227,7 @@ def train_and_save(spark: SparkSession, pairs: DataFrame, path: str, config: Tra
     vocabulary = read_parquet(spark, f"{path}/vocabulary")
     vectorizer = vocabulary_model(vocabulary)
     features = vectorizer.transform(stored).select(*PAIR_KEY, "features", "pos_label", "neg_label")
-    features = features.persist()
+    features = features.repartition(feature_partitions(spark, stored.count())).persist()
     try:
         fitted = fit_classifiers(features, config)
     finally:
