@@ -159,3 +159,49 @@ def with_token_bag(df: DataFrame, text_col: str = "body", out_col: str = "tokens
     bag = F.concat(F.col("tokens"), F.col("unigram_terms"), F.col("bigram_terms"), F.col("trigram_terms"))
     out = arrays.withColumn("_tm_bag", bag).drop("tokens", "unigram_terms", "bigram_terms", "trigram_terms")
     return out.withColumnRenamed("_tm_bag", out_col)
+
+
+def clause_array(token_array: str | Column) -> Column:
+    """Runs of words between marks, each as a space-joined string; empty runs dropped.
+
+    Marks become newlines (which no word can hold), the tokens are joined
+    by spaces, and the text is split at the newlines.
+    """
+    marked = F.transform(_col(token_array), lambda t: F.when(_is_mark(t), F.lit("\n")).otherwise(t))
+    runs = F.split(F.array_join(marked, " "), " ?\n ?")
+    return F.filter(runs, lambda r: r != F.lit(""))
+
+
+# DuckDB SQL of the same rules over a relation ``comments``, one CTE per step.
+TEXT_STEPS_SQL = f"""
+normalized AS (
+  SELECT id, retrieved_on, translate(lower(coalesce(body, '')), chr(10) || chr(9), '  ') AS t FROM comments),
+unwrapped AS (
+  SELECT id, retrieved_on, CASE WHEN contains(t, '](http')
+         THEN regexp_replace(t, '{LINK_PATTERN}', '\\1', 'g') ELSE t END AS t FROM normalized),
+stripped AS (
+  SELECT id, retrieved_on,
+         regexp_replace(regexp_replace(t, '{HTTP_PATTERN}', '', 'g'), '{WWW_PATTERN}', '', 'g') AS t FROM unwrapped),
+unslashed AS (SELECT id, retrieved_on, replace(t, chr(92), '') AS t FROM stripped),
+tokenized AS (SELECT id, retrieved_on, regexp_extract_all(t, '{TOKEN_PATTERN}', 0) AS tokens FROM unslashed),
+celled AS (
+  SELECT id, retrieved_on, tokens,
+         list_transform(tokens, lambda x: CASE WHEN x IN (',', '.', '!', '?', ':', ';') THEN NULL ELSE x END) AS w
+  FROM tokenized),
+grams AS (
+  SELECT id, retrieved_on, tokens,
+         list_filter(w, lambda x: x IS NOT NULL) AS uni,
+         list_filter(list_transform(w, lambda x, i: x || '_' || w[i + 1]), lambda x: x IS NOT NULL) AS bi,
+         list_filter(list_transform(w, lambda x, i: x || '_' || w[i + 1] || '_' || w[i + 2]), lambda x: x IS NOT NULL) AS tri
+  FROM celled)
+"""
+
+TEXT_FORMS_SQL = "WITH " + TEXT_STEPS_SQL + """
+SELECT id, retrieved_on, array_to_string(tokens, ' ') AS parsed_text, array_to_string(uni, ' ') AS unigrams,
+       array_to_string(bi, ' ') AS bigrams, array_to_string(tri, ' ') AS trigrams
+FROM grams
+"""
+
+TOKEN_BAG_SQL = "WITH " + TEXT_STEPS_SQL + """
+SELECT id, retrieved_on, list_concat(list_concat(list_concat(tokens, uni), bi), tri) AS tokens FROM grams
+"""

@@ -259,3 +259,23 @@ SELECT r.state_name, s.avg_pos, s.avg_neg, s.avg_pos - s.avg_neg AS net,
 FROM map_regions r LEFT JOIN ({RATES_BY_STATE_SQL}) s ON s.author_flair_text = r.state_name
 WHERE r.state_name NOT IN ('District of Columbia', 'Puerto Rico')
 """
+
+
+def with_net(report: DataFrame) -> DataFrame:
+    """Add ``net = avg_pos - avg_neg``."""
+    return report.withColumn("net", F.col("avg_pos") - F.col("avg_neg"))
+
+
+def with_scaled(report: DataFrame, col: str, vmin: float = RATE_RANGE[0], vmax: float = RATE_RANGE[1]) -> DataFrame:
+    """Add ``<col>_scaled``, the fixed-range scaling of ``col`` (not clipped)."""
+    return report.withColumn(f"{col}_scaled", scaled(col, vmin, vmax))
+
+
+def region_rates(regions: DataFrame, state_rates: DataFrame) -> DataFrame:
+    """Every region with its rates by exact name; regions without rows get NULL.
+
+    The state report has at most one row per region name, a bounded size,
+    so it is broadcast.
+    """
+    report = state_rates.select(F.col("author_flair_text").alias("state_name"), *RATE_COLUMNS)
+    return regions.select("state_name").join(F.broadcast(report), "state_name", "left")

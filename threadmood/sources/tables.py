@@ -51,15 +51,21 @@ def read_json(
     return reader.json(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, null_value: str | None = None
+) -> DataFrame:
     """Read a headered CSV file.
 
     Without a schema every column is a string named after the header, which is
     how hand labels are kept.  Values are not trimmed, and quoted fields may
-    span lines.
+    span lines.  By default an empty field is NULL; with ``null_value`` only
+    that token is NULL and a quoted empty field stays an empty string.
     """
+    reader = spark.read
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     reader = (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
