@@ -84,3 +84,16 @@ def test_jobs_match_sql(spark, data_root, job, sql, scale):
 def test_filters_reach_the_scan(spark, small_dir):
     plan = jobs.scoring_candidates(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(body)" in plan and "CartesianProduct" not in plan
+
+
+def test_hot_story_split_gives_the_same_pairs(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    comments = spark.read.parquet(f"{data_dir}/comments.parquet")
+    stories = spark.read.parquet(f"{data_dir}/submissions.parquet")
+    hot = corpus.hot_story_keys(comments, 0.01)
+    assert hot, "the megathread should count as hot"
+    plain = corpus.attach_stories(comments, stories)
+    split = corpus.attach_stories_split_hot(comments, stories, share=0.01)
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan

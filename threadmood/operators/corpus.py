@@ -70,6 +70,54 @@ def attach_stories(comments: DataFrame, submissions: DataFrame, extra: Iterable[
     )
 
 
+# Share of comment rows above which a story counts as hot; at most
+# 1 / HOT_STORY_SHARE stories can qualify, which bounds the hot list.
+HOT_STORY_SHARE = 0.01
+# Most story rows broadcast for the hot stories (re-crawls give several rows per id).
+MAX_HOT_STORY_ROWS = 100_000
+
+
+def hot_story_keys(comments: DataFrame, share: float = HOT_STORY_SHARE) -> list[str]:
+    """Story keys that hold at least ``share`` of all comment rows.
+
+    One aggregation over the story key (map-side combined, so a megathread
+    costs one row per task) and a row count; at most ``1 / share`` keys can
+    qualify, so the collected list has a proven bound.
+    """
+    total = comments.count()
+    if total == 0:
+        return []
+    floor = max(1, int(total * share))
+    counts = comments.groupBy(story_key("link_id").alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    hot = counts.filter((F.col("n") >= F.lit(floor)) & F.col("k").isNotNull()).limit(int(1 / share) + 1)
+    return [r["k"] for r in hot.collect()]
+
+
+def attach_stories_split_hot(
+    comments: DataFrame, submissions: DataFrame, extra: Iterable[str] = (), share: float = HOT_STORY_SHARE
+) -> DataFrame:
+    """``attach_stories`` with hot stories joined apart from the rest.
+
+    Comments of hot stories (a megathread) are joined to a broadcast of just
+    those stories' rows, so they never gather in one shuffle partition; the
+    remaining comments take the ordinary planner-chosen join.  When the hot
+    stories have more rows than ``MAX_HOT_STORY_ROWS`` the plain join (with
+    AQE's skew splitting) is used instead.  Same rows as ``attach_stories``.
+    """
+    hot = hot_story_keys(comments, share)
+    if not hot:
+        return attach_stories(comments, submissions, extra)
+    hot_stories = submissions.filter(F.col("id").isin(hot))
+    if hot_stories.limit(MAX_HOT_STORY_ROWS + 1).count() > MAX_HOT_STORY_ROWS:
+        return attach_stories(comments, submissions, extra)
+    is_hot = story_key("link_id").isin(hot)
+    hot_part = attach_stories(comments.filter(is_hot), F.broadcast(hot_stories), extra)
+    cold_part = attach_stories(
+        comments.filter(~is_hot | story_key("link_id").isNull()), submissions.filter(~F.col("id").isin(hot)), extra
+    )
+    return hot_part.unionByName(cold_part)
+
+
 def drop_sarcasm(df: DataFrame, col: str = "body") -> DataFrame:
     """Drop rows whose text holds ``/s`` anywhere (case-sensitive), and NULL text."""
     return df.filter(F.col(col).isNotNull() & ~F.col(col).contains("/s"))
@@ -85,9 +133,16 @@ def accepted_for_scoring(df: DataFrame, col: str = "body") -> DataFrame:
     return drop_quotes(drop_sarcasm(df, col), col)
 
 
-def scoring_candidates(comments: DataFrame, submissions: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
-    """Story pairs that scoring accepts (both filters see the raw body)."""
-    return accepted_for_scoring(attach_stories(comments, submissions, extra))
+def scoring_candidates(
+    comments: DataFrame, submissions: DataFrame, extra: Iterable[str] = (), split_hot: bool = False
+) -> DataFrame:
+    """Story pairs that scoring accepts (both filters see the raw body).
+
+    ``split_hot`` joins hot stories apart (``attach_stories_split_hot``); it
+    runs two small actions up front, so streams leave it off.
+    """
+    join = attach_stories_split_hot if split_hot else attach_stories
+    return accepted_for_scoring(join(comments, submissions, extra))
 
 
 def attach_labels(comments: DataFrame, labels: DataFrame, label_col: str = "labeldjt") -> DataFrame:

@@ -15,6 +15,9 @@ from threadmood.operators.corpus import NEGATIVE_LABEL, POSITIVE_LABEL, one_vs_r
 # The three label strings training understands: positive, negative, neither.
 CANONICAL_LABELS = ["1", "-1", "0"]
 
+# Most distinct labelled ids broadcast when checking which comments exist.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def comment_reason() -> Column:
     """First broken rule of a comment row, NULL when it is valid.
@@ -49,7 +52,14 @@ def validate_hand_labels(labels: DataFrame, comments: DataFrame) -> tuple[DataFr
     label is not exactly one of the canonical three.  Comment ids are
     de-duplicated before the join so re-crawls do not multiply label rows.
     """
-    known = comments.select(F.col("id").alias("_tm_id")).distinct().withColumn("_tm_known", F.lit(True))
+    label_ids = labels.select(F.col("Input_id").alias("_tm_id")).distinct()
+    if label_ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS:
+        # Few labelled ids: scan only the comment id column against a broadcast
+        # of them, so the big table is filtered in place, never shuffled.
+        ids = comments.select(F.col("id").alias("_tm_id")).join(F.broadcast(label_ids), "_tm_id")
+    else:
+        ids = comments.select(F.col("id").alias("_tm_id"))
+    known = ids.distinct().withColumn("_tm_known", F.lit(True))
     joined = labels.join(known, labels["Input_id"] == known["_tm_id"], "left").drop("_tm_id")
     reason = F.when(F.col("_tm_known").isNull(), F.lit("unknown_comment")).when(
         ~F.coalesce(F.col("labeldjt").isin(CANONICAL_LABELS), F.lit(False)), F.lit("bad_label")
