@@ -58,7 +58,7 @@ class TrainingConfig:
     max_terms: int = MAX_TERMS
     split_weights: tuple[float, float] = (0.5, 0.5)
     seed: int = 0
-    parallelism: int = 8
+    parallelism: int = 12
 
     def describe(self) -> str:
         """The settings that change the models (thread count does not)."""
@@ -138,16 +138,32 @@ def fit_classifiers(features: DataFrame, config: TrainingConfig) -> list[FittedC
     """Cross-validate, refit and evaluate every classifier.
 
     Every (classifier, setting, fold) fit is an independent Spark job, so
-    they are submitted together from a thread pool of ``parallelism``
-    threads; the refits and held-out evaluations run the same way.  Each
-    fit is itself distributed (gradients are tree-aggregated over the
-    partitions of the cached feature table).
+    they are submitted together from a thread pool; each fit is itself
+    distributed (gradients are tree-aggregated over the partitions of the
+    cached feature table).  With a one-point grid the refit's setting is
+    known up front, so refits run alongside the fold fits.
     """
     splits = {clf.name: with_split(features, clf, config) for clf in CLASSIFIERS}
     trains = {name: df.filter(F.col("half") == 0) for name, df in splits.items()}
     estimators = {clf.name: logistic(clf, config) for clf in CLASSIFIERS}
     tasks = [(clf, reg, k) for clf in CLASSIFIERS for reg in config.reg_params for k in range(config.folds)]
-    with ThreadPoolExecutor(max_workers=max(1, config.parallelism)) as pool:
+
+    def refit(clf: Classifier, reg: float) -> tuple:
+        lr = estimators[clf.name]
+        model = lr.copy({lr.regParam: reg}).fit(trains[clf.name])
+        split = splits[clf.name]
+        counts = {r["half"]: r["n"] for r in split.groupBy("half").agg(F.count(F.lit(1)).alias("n")).collect()}
+        held_auc = None
+        if counts.get(1, 0):
+            scored = model.transform(split.filter(F.col("half") == 1))
+            if scored.agg(F.countDistinct(clf.target)).first()[0] == 2:
+                held_auc = float(evaluator(clf).evaluate(scored))
+        return model, reg, int(counts.get(0, 0)), int(counts.get(1, 0)), held_auc
+
+    single = len(config.reg_params) == 1
+    workers = max(1, config.parallelism)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        early = {clf.name: pool.submit(refit, clf, config.reg_params[0]) for clf in CLASSIFIERS} if single else {}
         aucs = list(
             pool.map(lambda t: _fold_auc(estimators[t[0].name], t[1], t[0], trains[t[0].name], t[2]), tasks)
         )
@@ -160,22 +176,13 @@ def fit_classifiers(features: DataFrame, config: TrainingConfig) -> list[FittedC
             scored = [(reg, averages[(clf.name, reg)]) for reg in sorted(config.reg_params)]
             return max(scored, key=lambda p: (-math.inf if math.isnan(p[1]) else p[1], -p[0]))[0]
 
-        def refit(clf: Classifier) -> FittedClassifier:
-            reg = best_reg(clf)
-            lr = estimators[clf.name]
-            model = lr.copy({lr.regParam: reg}).fit(trains[clf.name])
-            split = splits[clf.name]
-            counts = {r["half"]: r["n"] for r in split.groupBy("half").agg(F.count(F.lit(1)).alias("n")).collect()}
-            heldout = split.filter(F.col("half") == 1)
-            held_auc = None
-            if counts.get(1, 0):
-                scored = model.transform(heldout)
-                if scored.agg(F.countDistinct(clf.target)).first()[0] == 2:
-                    held_auc = float(evaluator(clf).evaluate(scored))
+        futures = early or {clf.name: pool.submit(refit, clf, best_reg(clf)) for clf in CLASSIFIERS}
+        out = []
+        for clf in CLASSIFIERS:
+            model, reg, n_train, n_held, held_auc = futures[clf.name].result()
             avg = [averages[(clf.name, r)] for r in config.reg_params]
-            return FittedClassifier(clf, model, reg, avg, int(counts.get(0, 0)), int(counts.get(1, 0)), held_auc)
-
-        return list(pool.map(refit, CLASSIFIERS))
+            out.append(FittedClassifier(clf, model, reg, avg, n_train, n_held, held_auc))
+        return out
 
 
 def grid_metrics(fitted: list[FittedClassifier], config: TrainingConfig) -> list[tuple]:
@@ -197,18 +204,19 @@ class TrainedBundle:
     vocabulary: DataFrame
 
 
-ROWS_PER_FEATURE_PARTITION = 20_000
+ROWS_PER_FEATURE_PARTITION = 50_000
 
 
 def feature_partitions(spark: SparkSession, rows: int) -> int:
-    """Partitions of the cached feature table: one per ~20k rows, at least 4.
+    """Partitions of the cached feature table: one per ~50k rows.
 
-    Every optimizer iteration is one job over these partitions; a few
-    partitions keep tiny label sets from paying per-task overhead many times
-    over, while big label sets still spread over the cluster.
+    Every optimizer step is one small job, and the fold fits run
+    concurrently; a label set of a few thousand rows is fastest as one
+    partition per fit, while big label sets still spread over the cluster
+    (capped at twice its cores).
     """
     cores = spark.sparkContext.defaultParallelism
-    return int(max(min(4, cores), min(2 * cores, -(-rows // ROWS_PER_FEATURE_PARTITION))))
+    return int(max(1, min(2 * cores, -(-rows // ROWS_PER_FEATURE_PARTITION))))
 
 
 def train_and_save(spark: SparkSession, pairs: DataFrame, path: str, config: TrainingConfig = TrainingConfig()) -> TrainedBundle:
