@@ -122,7 +122,13 @@ def training_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str, min_df: int = features.MIN_DF, max_terms: int = features.MAX_TERMS) -> DataFrame:
-    """The feature vocabulary of the labelled comments; fails when no term qualifies."""
+    """The feature vocabulary of the labelled comments; fails when no term qualifies.
+
+    With the default settings this is the vocabulary saved with the trained
+    classifiers; other settings compute a vocabulary without training.
+    """
+    if (min_df, max_terms) == (features.MIN_DF, features.MAX_TERMS):
+        return training.models_for(spark, data_dir).vocabulary
     pairs = features.training_pairs(_comments(spark, data_dir), read_table(spark, data_dir, "hand_labels"))
     vocab = features.fit_vocabulary(pairs, "tokens", min_df, max_terms)
     features.vocabulary_model(vocab)

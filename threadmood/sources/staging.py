@@ -44,7 +44,9 @@ class StagedTable:
 def _typed_from_parquet(raw: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame | None]:
     present = {f.name: f.dataType for f in raw.schema.fields}
     if all(present.get(f.name) == f.dataType for f in schema.fields):
-        return raw.select(*[f.name for f in schema.fields]), None
+        # No row can break types the file already has: the quarantine is empty.
+        empty = raw.sparkSession.createDataFrame([], QUARANTINE_SCHEMA)
+        return raw.select(*[f.name for f in schema.fields]), empty
     converted, broken = [], []
     for f in schema.fields:
         if f.name not in present:
