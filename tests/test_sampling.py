@@ -35,8 +35,8 @@ def test_split_is_disjoint_and_complete(spark):
 
 
 def test_halves_are_per_classifier_and_copies_agree(spark):
-    pairs = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)] + [(f"x{i}", i) for i in range(2000)],
-                                  "Input_id string, retrieved_on long")
+    pairs = spark.createDataFrame([("a", 1, "1"), ("a", 1, "1"), ("b", 2, "0")] + [(f"x{i}", i, "-1") for i in range(2000)],
+                                  "Input_id string, retrieved_on long, labeldjt string")
     halves = assign_halves(pairs)
     assert halves.count() == 2 * pairs.count()
     copies = halves.filter("Input_id = 'a'").groupBy("classifier").agg(F.countDistinct("half").alias("h")).collect()

@@ -74,23 +74,25 @@ def assign_halves(
     classifiers: Sequence[str] = ("positive", "negative"),
     weights: Sequence[float] = (0.5, 0.5),
     seed: int = 0,
-    key: Sequence[str] = ("Input_id", "retrieved_on"),
+    key: Sequence[str] = ("Input_id", "retrieved_on", "labeldjt"),
+    out: Sequence[str] = ("Input_id", "retrieved_on"),
 ) -> DataFrame:
     """One row per (classifier, pair) with the half (0 or 1) the pair falls in.
 
-    Each classifier draws its own split (the salt includes its name), and
-    copies of one pair always share a half.
+    Each classifier draws its own split (the salt includes its name).  The
+    draw hashes the whole pair (comment row and label), so identical copies
+    share a half while different labels on one comment draw independently.
     """
     parts = []
     for name in classifiers:
         parts.append(
             pairs.select(
                 F.lit(name).alias("classifier"),
-                *key,
+                *out,
                 split_index(weights, f"half:{seed}:{name}", list(key)).alias("half"),
             )
         )
-    out = parts[0]
+    result = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        result = result.unionByName(p)
+    return result

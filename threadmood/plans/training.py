@@ -33,7 +33,8 @@ from threadmood.operators.sampling import split_index
 from threadmood.plans.features import MAX_TERMS, MIN_DF, fit_vocabulary, training_pairs, vocabulary_model
 from threadmood.sources.tables import read_parquet, read_table, table_path, write_parquet
 
-PAIR_KEY = ("Input_id", "retrieved_on")
+# A training pair is one label row joined to one comment row.
+PAIR_KEY = ("Input_id", "retrieved_on", "labeldjt")
 
 
 @dataclass(frozen=True)
