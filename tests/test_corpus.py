@@ -97,3 +97,13 @@ def test_hot_story_split_gives_the_same_pairs(spark, data_root):
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     plan = split._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_checked_join_broadcasts_small_story_sides(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    comments = spark.read.parquet(f"{data_dir}/comments.parquet")
+    stories = spark.read.parquet(f"{data_dir}/submissions.parquet")
+    plain = sorted(map(tuple, corpus.attach_stories(comments, stories).collect()), key=str)
+    assert corpus.story_side_fits_broadcast(stories)
+    assert sorted(map(tuple, corpus.attach_stories_checked(comments, stories).collect()), key=str) == plain
+    assert not corpus.story_side_fits_broadcast(stories, max_rows=10)

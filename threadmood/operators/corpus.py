@@ -118,6 +118,38 @@ def attach_stories_split_hot(
     return hot_part.unionByName(cold_part)
 
 
+# Largest story side broadcast whole: a row count and exact byte size both
+# checked, over at most BROADCAST_MAX_ROWS + 1 rows, before the join.
+BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+
+def story_side_fits_broadcast(
+    submissions: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> bool:
+    """Whether the projected story side is proven small enough to broadcast.
+
+    One job over at most ``max_rows + 1`` story rows counts them and sums
+    their UTF-8 bytes (key, title and an allowance for the score).
+    """
+    stories = project_submissions(submissions).limit(max_rows + 1)
+    size = F.coalesce(F.octet_length("sub_id"), F.lit(0)) + F.coalesce(F.octet_length("title"), F.lit(0)) + F.lit(16)
+    row = stories.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).first()
+    return row["n"] <= max_rows and (row["bytes"] or 0) <= max_bytes
+
+
+def attach_stories_checked(comments: DataFrame, submissions: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+    """``attach_stories`` with an explicit strategy for big, skewed inputs.
+
+    A story side of checked, bounded size is broadcast, so no shuffle (and
+    no skew) arises at all; beyond the bound hot stories are joined apart
+    (``attach_stories_split_hot``).  Same rows as ``attach_stories``.
+    """
+    if story_side_fits_broadcast(submissions):
+        return attach_stories(comments, F.broadcast(submissions), extra)
+    return attach_stories_split_hot(comments, submissions, extra)
+
+
 def drop_sarcasm(df: DataFrame, col: str = "body") -> DataFrame:
     """Drop rows whose text holds ``/s`` anywhere (case-sensitive), and NULL text."""
     return df.filter(F.col(col).isNotNull() & ~F.col(col).contains("/s"))
@@ -134,14 +166,15 @@ def accepted_for_scoring(df: DataFrame, col: str = "body") -> DataFrame:
 
 
 def scoring_candidates(
-    comments: DataFrame, submissions: DataFrame, extra: Iterable[str] = (), split_hot: bool = False
+    comments: DataFrame, submissions: DataFrame, extra: Iterable[str] = (), checked: bool = False
 ) -> DataFrame:
     """Story pairs that scoring accepts (both filters see the raw body).
 
-    ``split_hot`` joins hot stories apart (``attach_stories_split_hot``); it
-    runs two small actions up front, so streams leave it off.
+    ``checked`` picks the join strategy explicitly (``attach_stories_checked``);
+    it runs small actions up front, so streams leave it off and rely on the
+    planner.
     """
-    join = attach_stories_split_hot if split_hot else attach_stories
+    join = attach_stories_checked if checked else attach_stories
     return accepted_for_scoring(join(comments, submissions, extra))
 
 

@@ -194,7 +194,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = _comments(spark, data_dir, spread=True)
-    return corpus.scoring_candidates(comments, read_table(spark, data_dir, "submissions"), split_hot=True)
+    return corpus.scoring_candidates(comments, read_table(spark, data_dir, "submissions"), checked=True)
 
 
 def score_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -209,7 +209,7 @@ def score_sample(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed
     bundle = training.models_for(spark, data_dir)
     comments = _comments(spark, data_dir)
     stories = read_table(spark, data_dir, "submissions")
-    pairs = corpus.attach_stories_split_hot(comments, stories, extra=["retrieved_on"])
+    pairs = corpus.attach_stories_checked(comments, stories, extra=["retrieved_on"])
     sampled = spread_partitions(sample_rows(pairs, fraction, seed, key=["id", "retrieved_on", "sub_id", "sscore", "title"]))
     out_dir = _out(spark, "score_sample", out_dir)
     scored = scoring.score(corpus.accepted_for_scoring(sampled), bundle.pipeline)
