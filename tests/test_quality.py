@@ -72,3 +72,12 @@ def test_upserts_in_any_batches_any_order_twice(spark, small_dir, scratch_dir):
     got = upserts.upsert_latest(many, late)
     assert sorted(map(tuple, got.collect())) == expected
     assert len(many.finished_versions()) == 3
+
+
+def test_label_agreement_counts_doubly_rated_comments(spark):
+    labels = spark.createDataFrame(
+        [("a", "1"), ("a", "1"), ("b", "1"), ("b", "-1"), ("c", "-1"), ("d", None), ("d", None)],
+        "Input_id string, labeldjt string",
+    )
+    got = {r["labeldjt"]: (r["n_comments"], r["n_agree"], r["agreement"]) for r in quality.label_agreement(labels).collect()}
+    assert got == {"1": (2, 1, 0.5), "-1": (1, 0, 0.0), None: (1, 1, 1.0)}

@@ -78,3 +78,9 @@ def test_scoring_plan_has_no_python_or_cartesian(spark, bundle):
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "Cartesian" not in plan
     assert scored.columns == SCORED_COLUMNS
+
+
+def test_term_weights_follow_the_labels(spark, bundle):
+    weights = {r["term"]: (r["pos_weight"], r["neg_weight"]) for r in training.term_weights(spark, bundle).collect()}
+    assert weights["love"][0] > 0 > weights["love"][1]
+    assert weights["hate"][1] > 0 > weights["hate"][0]

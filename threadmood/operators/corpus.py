@@ -48,25 +48,30 @@ def project_comments(comments: DataFrame, extra: Iterable[str] = ()) -> DataFram
     )
 
 
-def project_submissions(submissions: DataFrame) -> DataFrame:
-    """Story columns the reports need: ``sub_id, title, sscore``."""
-    return submissions.select(
-        F.col("id").alias("sub_id"), "title", F.col("score").alias("sscore")
-    )
+def project_submissions(submissions: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+    """Story columns the reports need: ``sub_id, title, sscore`` (plus ``extra`` renamed)."""
+    more = [F.col(src).alias(name) for name, src in (extra or {}).items()]
+    return submissions.select(F.col("id").alias("sub_id"), "title", F.col("score").alias("sscore"), *more)
 
 
-def attach_stories(comments: DataFrame, submissions: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+def attach_stories(
+    comments: DataFrame, submissions: DataFrame, extra: Iterable[str] = (), story_extra: dict[str, str] | None = None
+) -> DataFrame:
     """Inner join of comments and stories on the story key.
 
     Orphans on either side vanish and repeats multiply.  The planner picks the
     strategy: AQE turns it into a broadcast join when the story side turns out
     small at run time and splits skewed partitions (a megathread) otherwise.
+    ``extra`` carries more comment columns; ``story_extra`` maps output
+    names to more story columns.
     """
+    extra = list(extra)
+    story_extra = dict(story_extra or {})
     c = project_comments(comments, extra)
-    s = project_submissions(submissions)
+    s = project_submissions(submissions, story_extra)
     return c.join(s, c["link_id"] == s["sub_id"], "inner").select(
         "id", "body", "created_utc", "link_id", "author_flair_text", "cscore",
-        "sub_id", "title", "sscore", *extra,
+        "sub_id", "title", "sscore", *extra, *story_extra,
     )
 
 

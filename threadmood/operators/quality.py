@@ -96,6 +96,36 @@ def label_conflicts(labels: DataFrame, label_col: str = "labeldjt") -> DataFrame
     )
 
 
+def label_agreement(labels: DataFrame, label_col: str = "labeldjt") -> DataFrame:
+    """How often raters agree, per raw label value.
+
+    Over comments with at least two label rows: ``n_comments`` that have at
+    least one row with the value, ``n_agree`` whose rows all carry it, and
+    ``agreement = n_agree / n_comments``.  NULL is a value of its own.
+    """
+    per_value = labels.groupBy("Input_id", label_col).agg(F.count(F.lit(1)).alias("_n"))
+    w = per_value.groupBy("Input_id").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_values"))
+    rated = per_value.join(w.filter(F.col("_rows") >= 2), "Input_id")
+    out = rated.groupBy(label_col).agg(
+        F.count(F.lit(1)).alias("n_comments"), F.sum((F.col("_values") == 1).cast("long")).alias("n_agree")
+    )
+    return out.select(
+        label_col, "n_comments", F.col("n_agree").cast("bigint").alias("n_agree"),
+        (F.col("n_agree") / F.col("n_comments")).alias("agreement"),
+    )
+
+
+LABEL_AGREEMENT_SQL = """
+WITH per_value AS (SELECT Input_id, labeldjt, count(*) AS n FROM hand_labels GROUP BY Input_id, labeldjt),
+     per_id AS (SELECT Input_id, sum(n) AS rows_, count(*) AS values_ FROM per_value GROUP BY Input_id)
+SELECT v.labeldjt, count(*) AS n_comments, CAST(sum(CASE WHEN p.values_ = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_agree,
+       CAST(sum(CASE WHEN p.values_ = 1 THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS agreement
+FROM per_value v JOIN per_id p ON v.Input_id = p.Input_id
+WHERE p.rows_ >= 2
+GROUP BY v.labeldjt
+"""
+
+
 COMMENT_QUARANTINE_SQL = """
 SELECT id, retrieved_on,
        CASE WHEN body IS NULL THEN 'null_body' ELSE 'bad_link' END AS reason

@@ -99,6 +99,22 @@ def rates_by_subreddit(scored: DataFrame) -> DataFrame:
     return sentiment_rates(scored, "subreddit")
 
 
+def rates_by_controversiality(scored: DataFrame) -> DataFrame:
+    """Rates for controversial (1) versus other (0) comments."""
+    return sentiment_rates(scored, "controversiality")
+
+
+def rates_by_story_age(scored: DataFrame) -> DataFrame:
+    """Rates per whole hour between story creation and comment creation.
+
+    Needs ``created_utc`` (comment) and ``story_created_utc``; ``age_hours``
+    is floored, so a comment 90 minutes after its story is in hour 1 (and a
+    comment stamped before its story gets a negative hour).
+    """
+    age = F.floor((F.col("created_utc") - F.col("story_created_utc")) / F.lit(3600)).cast("bigint")
+    return sentiment_rates(scored.select(age.alias("age_hours"), "pos", "neg"), "age_hours")
+
+
 def rates_by_story(scored: DataFrame) -> DataFrame:
     """Rates per story id, keeping apart stories that share a title.
 
@@ -234,6 +250,14 @@ RATES_BY_COMMENT_SCORE_SQL = "SELECT cscore, avg(pos) AS avg_pos, avg(neg) AS av
 RATES_BY_STORY_SCORE_SQL = "SELECT sscore, avg(pos) AS avg_pos, avg(neg) AS avg_neg FROM scored GROUP BY 1"
 RATES_BY_TITLE_SQL = "SELECT title, avg(pos) AS avg_pos, avg(neg) AS avg_neg FROM scored GROUP BY 1"
 RATES_BY_SUBREDDIT_SQL = "SELECT subreddit, avg(pos) AS avg_pos, avg(neg) AS avg_neg FROM scored GROUP BY 1"
+RATES_BY_CONTROVERSIALITY_SQL = (
+    "SELECT controversiality, avg(pos) AS avg_pos, avg(neg) AS avg_neg FROM scored GROUP BY 1"
+)
+RATES_BY_STORY_AGE_SQL = """
+SELECT CAST(floor((created_utc - story_created_utc) / 3600) AS BIGINT) AS age_hours,
+       avg(pos) AS avg_pos, avg(neg) AS avg_neg
+FROM scored GROUP BY 1
+"""
 RATES_BY_STORY_SQL = """
 SELECT sub_id, min(title) AS title, count(*) AS n_rows, avg(pos) AS avg_pos, avg(neg) AS avg_neg
 FROM scored GROUP BY 1

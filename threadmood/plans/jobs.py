@@ -279,6 +279,16 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_conflicts(read_table(spark, data_dir, "hand_labels"))
 
 
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rater agreement per raw label value over doubly rated comments."""
+    return quality.label_agreement(read_table(spark, data_dir, "hand_labels"))
+
+
+def term_sentiment_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary terms with the positive and negative classifiers' weights."""
+    return training.term_weights(spark, training.models_for(spark, data_dir))
+
+
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per raw label value and how training reads it."""
     return quality.label_balance(read_table(spark, data_dir, "hand_labels"))

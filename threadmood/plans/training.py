@@ -295,3 +295,20 @@ def finished_bundle(spark: SparkSession, home: str) -> str | None:
         if workspace.is_complete(spark, candidate):
             return candidate
     return None
+
+
+def term_weights(spark: SparkSession, bundle: TrainedBundle) -> DataFrame:
+    """Vocabulary terms with both classifiers' coefficients.
+
+    ``term, term_index, df, tf, pos_weight, neg_weight``.  The coefficient
+    vectors have one entry per vocabulary term, so their size is bounded by
+    the vocabulary cap.
+    """
+    stages = bundle.pipeline.stages
+    pos = stages[1].coefficients.toArray().tolist()
+    neg = stages[2].coefficients.toArray().tolist()
+    rows = [(i, float(p), float(n)) for i, (p, n) in enumerate(zip(pos, neg))]
+    weights = spark.createDataFrame(rows, "term_index int, pos_weight double, neg_weight double")
+    return bundle.vocabulary.join(weights, "term_index").select(
+        "term", "term_index", "df", "tf", "pos_weight", "neg_weight"
+    )
