@@ -81,3 +81,26 @@ def test_label_agreement_counts_doubly_rated_comments(spark):
     )
     got = {r["labeldjt"]: (r["n_comments"], r["n_agree"], r["agreement"]) for r in quality.label_agreement(labels).collect()}
     assert got == {"1": (2, 1, 0.5), "-1": (1, 0, 0.0), None: (1, 1, 1.0)}
+
+
+def _fake_scorer(df):
+    from pyspark.sql import functions as F
+
+    n = F.length("body")
+    return df.withColumn("pos", (n % 2).cast("double")).withColumn("neg", (n % 3 == 0).cast("double"))
+
+
+def test_scored_store_merges_in_any_order(spark, data_root, scratch_dir):
+    comments = spark.read.parquet(f"{data_root}/odd/comments.parquet")
+    stories = spark.read.parquet(f"{data_root}/odd/submissions.parquet")
+    one = upserts.ScoredCommentStore(spark, f"{scratch_dir}/one", _fake_scorer)
+    expected = sorted(map(tuple, one.merge(comments, stories).collect()), key=str)
+    assert len({r[0] for r in expected}) == len(expected)
+    many = upserts.ScoredCommentStore(spark, f"{scratch_dir}/many", _fake_scorer)
+    late_c, early_c = comments.filter("retrieved_on % 2 = 0"), comments.filter("retrieved_on % 2 = 1")
+    late_s, early_s = stories.filter("retrieved_on % 2 = 0"), stories.filter("retrieved_on % 2 = 1")
+    many.merge(late_c, None)
+    many.merge(None, late_s)
+    many.merge(early_c, early_s)
+    got = many.merge(late_c, late_s)
+    assert sorted(map(tuple, got.collect()), key=str) == expected
