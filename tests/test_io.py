@@ -19,6 +19,7 @@ from threadmood.sources.staging import stage_table
 
 def test_json_staging_quarantines_bad_records(spark, scratch_dir):
     src = f"{scratch_dir}/raw.json"
+    # Made-up story records for the test, one with a wrong type and one deliberately broken line.
     with open(src, "w", encoding="utf-8") as fh:
         fh.write(json.dumps({"id": "s1", "title": "  Quotes \"and\", commas ", "score": 5}) + "\n")
         fh.write(json.dumps({"id": "s2", "title": "Bad score", "score": "many"}) + "\n")
@@ -44,6 +45,7 @@ def test_parquet_staging_with_wrong_types(spark, scratch_dir):
 
 def test_csv_staging_keeps_text(spark, scratch_dir):
     src = f"{scratch_dir}/labels.csv"
+    # Made-up label rows for the test, with the spacing and number forms raw files carry.
     with open(src, "w", encoding="utf-8") as fh:
         fh.write("Input_id,labeldem,labelgop,labeldjt\n a1,0,0, 1\na2,0,0,1.0\na3,0,0,\n")
     staged = stage_table(spark, src, schemas.HAND_LABELS, f"{scratch_dir}/labels", fmt="csv")

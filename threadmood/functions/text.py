@@ -9,8 +9,8 @@ Rules, in order:
 
 1. lower-case; each newline or tab becomes one space;
 2. a Markdown link ``[anchor](http...)`` becomes its anchor.  The match is
-   greedy: it runs from the first ``[`` to the last ``)`` after the last
-   ``](http``, exactly like the forum cleaner this reproduces;
+   greedy: it runs from the first ``[`` to the last ``)``, and the anchor is
+   everything before the last ``](http``, so prose between two links is lost;
 3. ``http://`` / ``https://`` and then ``www.`` runs are deleted up to the next
    whitespace; backslashes are deleted;
 4. tokens: in each run of non-whitespace, the span from its first to its last
