@@ -107,3 +107,16 @@ def test_checked_join_broadcasts_small_story_sides(spark, data_root):
     assert corpus.story_side_fits_broadcast(stories)
     assert sorted(map(tuple, corpus.attach_stories_checked(comments, stories).collect()), key=str) == plain
     assert not corpus.story_side_fits_broadcast(stories, max_rows=10)
+
+
+def test_loose_flairs_map_to_their_state(spark):
+    regions = spark.createDataFrame(
+        [("Texas", "TX", "state", True), ("District of Columbia", "DC", "district", True),
+         ("Puerto Rico", "PR", "territory", False)],
+        "state_name string, postal_code string, kind string, lower48 boolean",
+    )
+    flairs = ["Texas", "texas", "TX", "tx", "Texas, USA", " Texas ", "TEXAS,usa", "dc", "Puerto Rico", "Texan", None]
+    df = spark.createDataFrame([(f,) for f in flairs], "author_flair_text string")
+    got = sorted((r["author_flair_text"], r["state"]) for r in corpus.canonical_regions(df, regions).collect())
+    assert got == sorted([(" Texas ", "Texas"), ("TEXAS,usa", "Texas"), ("TX", "Texas"), ("Texas", "Texas"),
+                          ("Texas, USA", "Texas"), ("dc", "District of Columbia"), ("texas", "Texas"), ("tx", "Texas")])

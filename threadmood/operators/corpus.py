@@ -235,6 +235,30 @@ def region_names(regions: DataFrame, kinds: Iterable[str] = ("state", "district"
     return regions.filter(F.col("kind").isin(list(kinds))).select("state_name")
 
 
+def flair_match_key(flair: str | Column = "author_flair_text") -> Column:
+    """Lower-cased flair with edge spaces and a trailing ", USA" removed."""
+    c = F.col(flair) if isinstance(flair, str) else flair
+    return F.lower(F.trim(F.regexp_replace(c, r"(?i), *usa *$", "")))
+
+
+def canonical_regions(
+    df: DataFrame, regions: DataFrame, col: str = "author_flair_text", kinds: Iterable[str] = ("state", "district")
+) -> DataFrame:
+    """Add ``state`` -- the region a loosely written flair names -- keeping only matches.
+
+    A flair matches a region when, lower-cased and without edge spaces or a
+    trailing ", USA", it equals the region's name or postal code.  The
+    lookup has two rows per region (name and code), a table bounded by the
+    region list, and is broadcast.
+    """
+    picked = regions.filter(F.col("kind").isin(list(kinds)))
+    lookup = picked.select(F.lower("state_name").alias("_tm_key"), F.col("state_name").alias("state")).unionByName(
+        picked.select(F.lower("postal_code").alias("_tm_key"), F.col("state_name").alias("state"))
+    ).distinct()
+    keyed = df.withColumn("_tm_key", flair_match_key(col))
+    return keyed.join(F.broadcast(lookup), "_tm_key").drop("_tm_key")
+
+
 def keep_regions(
     df: DataFrame,
     regions: DataFrame,

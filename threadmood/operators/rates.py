@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions.columns import iso_weekday, scaled, utc_date, utc_hour
-from threadmood.operators.corpus import drop_values, keep_regions
+from threadmood.operators.corpus import canonical_regions, drop_values, keep_regions
 
 RATE_COLUMNS = ["avg_pos", "avg_neg"]
 
@@ -69,6 +69,11 @@ def rates_by_state(scored: DataFrame, regions: DataFrame, kinds: Iterable[str] =
     return sentiment_rates(keep_regions(scored, regions, "author_flair_text", kinds), "author_flair_text")
 
 
+def rates_by_flair_region(scored: DataFrame, regions: DataFrame) -> DataFrame:
+    """Rates per state named loosely in the flair ('texas', 'TX', 'Texas, USA' count as Texas)."""
+    return sentiment_rates(canonical_regions(scored, regions), "state")
+
+
 def state_daily_rates(scored: DataFrame, regions: DataFrame) -> DataFrame:
     """Rates per (state flair, UTC day)."""
     states = keep_regions(scored, regions, "author_flair_text")
@@ -250,6 +255,17 @@ RATES_BY_COMMENT_SCORE_SQL = "SELECT cscore, avg(pos) AS avg_pos, avg(neg) AS av
 RATES_BY_STORY_SCORE_SQL = "SELECT sscore, avg(pos) AS avg_pos, avg(neg) AS avg_neg FROM scored GROUP BY 1"
 RATES_BY_TITLE_SQL = "SELECT title, avg(pos) AS avg_pos, avg(neg) AS avg_neg FROM scored GROUP BY 1"
 RATES_BY_SUBREDDIT_SQL = "SELECT subreddit, avg(pos) AS avg_pos, avg(neg) AS avg_neg FROM scored GROUP BY 1"
+RATES_BY_FLAIR_REGION_SQL = """
+WITH lookup AS (
+  SELECT DISTINCT k, state FROM (
+    SELECT lower(state_name) AS k, state_name AS state FROM map_regions WHERE kind IN ('state', 'district')
+    UNION ALL
+    SELECT lower(postal_code), state_name FROM map_regions WHERE kind IN ('state', 'district')))
+SELECT l.state, avg(s.pos) AS avg_pos, avg(s.neg) AS avg_neg
+FROM scored s JOIN lookup l
+  ON lower(trim(regexp_replace(s.author_flair_text, '(?i), *usa *$', ''))) = l.k
+GROUP BY l.state
+"""
 RATES_BY_CONTROVERSIALITY_SQL = (
     "SELECT controversiality, avg(pos) AS avg_pos, avg(neg) AS avg_neg FROM scored GROUP BY 1"
 )
