@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import assert_same, duck_for
 from threadmood.operators import corpus

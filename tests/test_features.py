@@ -6,7 +6,6 @@ import random
 
 import pytest
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import functions as F
 
 from threadmood.operators.evaluation import auc
 from threadmood.plans import features
