@@ -248,15 +248,16 @@ def canonical_regions(
 
     A flair matches a region when, lower-cased and without edge spaces or a
     trailing ", USA", it equals the region's name or postal code.  The
-    lookup has two rows per region (name and code), a table bounded by the
-    region list, and is broadcast.
+    lookup has two rows per region (name and code) and is broadcast when
+    its checked size is under ``MAX_INLINE_VALUES`` rows.
     """
     picked = regions.filter(F.col("kind").isin(list(kinds)))
     lookup = picked.select(F.lower("state_name").alias("_tm_key"), F.col("state_name").alias("state")).unionByName(
         picked.select(F.lower("postal_code").alias("_tm_key"), F.col("state_name").alias("state"))
     ).distinct()
     keyed = df.withColumn("_tm_key", flair_match_key(col))
-    return keyed.join(F.broadcast(lookup), "_tm_key").drop("_tm_key")
+    small = lookup.limit(MAX_INLINE_VALUES + 1).count() <= MAX_INLINE_VALUES
+    return keyed.join(F.broadcast(lookup) if small else lookup, "_tm_key").drop("_tm_key")
 
 
 def keep_regions(
