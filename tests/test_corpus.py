@@ -94,8 +94,9 @@ def test_hot_story_split_gives_the_same_pairs(spark, data_root):
     plain = corpus.attach_stories(comments, stories)
     split = corpus.attach_stories_split_hot(comments, stories, share=0.01)
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    total, counts = corpus.hot_story_counts(comments, 0.01)
+    pieces = corpus.salt_counts(total, counts, 8)
+    assert all(2 <= n <= 8 for n in pieces.values())
 
 
 def test_checked_join_broadcasts_small_story_sides(spark, data_root):

@@ -78,49 +78,66 @@ def attach_stories(
 # Share of comment rows above which a story counts as hot; at most
 # 1 / HOT_STORY_SHARE stories can qualify, which bounds the hot list.
 HOT_STORY_SHARE = 0.01
-# Most story rows broadcast for the hot stories (re-crawls give several rows per id).
-MAX_HOT_STORY_ROWS = 100_000
 
 
-def hot_story_keys(comments: DataFrame, share: float = HOT_STORY_SHARE) -> list[str]:
-    """Story keys that hold at least ``share`` of all comment rows.
+def hot_story_counts(comments: DataFrame, share: float = HOT_STORY_SHARE) -> tuple[int, dict[str, int]]:
+    """(total comment rows, {story key: rows}) for stories holding at least ``share`` of them.
 
     One aggregation over the story key (map-side combined, so a megathread
     costs one row per task) and a row count; at most ``1 / share`` keys can
-    qualify, so the collected list has a proven bound.
+    qualify, so the collected dict has a proven bound.
     """
     total = comments.count()
     if total == 0:
-        return []
+        return 0, {}
     floor = max(1, int(total * share))
     counts = comments.groupBy(story_key("link_id").alias("k")).agg(F.count(F.lit(1)).alias("n"))
     hot = counts.filter((F.col("n") >= F.lit(floor)) & F.col("k").isNotNull()).limit(int(1 / share) + 1)
-    return [r["k"] for r in hot.collect()]
+    return total, {r["k"]: int(r["n"]) for r in hot.collect()}
+
+
+def hot_story_keys(comments: DataFrame, share: float = HOT_STORY_SHARE) -> list[str]:
+    """Story keys that hold at least ``share`` of all comment rows."""
+    return sorted(hot_story_counts(comments, share)[1])
+
+
+def salt_counts(total: int, hot: dict[str, int], partitions: int) -> dict[str, int]:
+    """Pieces to cut each hot story into, so no piece exceeds an average partition."""
+    per_piece = max(1, total // max(1, partitions))
+    return {k: int(max(2, min(partitions, -(-n // per_piece)))) for k, n in hot.items()}
 
 
 def attach_stories_split_hot(
     comments: DataFrame, submissions: DataFrame, extra: Iterable[str] = (), share: float = HOT_STORY_SHARE
 ) -> DataFrame:
-    """``attach_stories`` with hot stories joined apart from the rest.
-
-    Comments of hot stories (a megathread) are joined to a broadcast of just
-    those stories' rows, so they never gather in one shuffle partition; the
-    remaining comments take the ordinary planner-chosen join.  When the hot
-    stories have more rows than ``MAX_HOT_STORY_ROWS`` the plain join (with
-    AQE's skew splitting) is used instead.  Same rows as ``attach_stories``.
+    """``attach_stories`` with hot stories salted so they spread over many tasks.
+
+    Each comment of a hot story (a megathread) gets a salt -- a hash of the
+    comment row, modulo that story's piece count -- and each hot story row
+    is repeated once per salt; everything else has salt 0.  The join on
+    (story key, salt) then sends a hot story's comments to many partitions
+    in one scan and one shuffle.  Piece counts follow the stories' row
+    counts.  Same rows as ``attach_stories``.
     """
-    hot = hot_story_keys(comments, share)
+    total, hot = hot_story_counts(comments, share)
     if not hot:
         return attach_stories(comments, submissions, extra)
-    hot_stories = submissions.filter(F.col("id").isin(hot))
-    if hot_stories.limit(MAX_HOT_STORY_ROWS + 1).count() > MAX_HOT_STORY_ROWS:
-        return attach_stories(comments, submissions, extra)
-    is_hot = story_key("link_id").isin(hot)
-    hot_part = attach_stories(comments.filter(is_hot), F.broadcast(hot_stories), extra)
-    cold_part = attach_stories(
-        comments.filter(~is_hot | story_key("link_id").isNull()), submissions.filter(~F.col("id").isin(hot)), extra
+    spark = comments.sparkSession
+    pieces = salt_counts(total, hot, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pieces_map = F.create_map(*[x for k, n in sorted(pieces.items()) for x in (F.lit(k), F.lit(n))])
+    extra = list(extra)
+    c = project_comments(comments, extra)
+    n_c = pieces_map[F.col("link_id")]
+    c = c.withColumn("_tm_salt", F.when(n_c.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("id", "created_utc", "body"), n_c)))
+    s = project_submissions(submissions)
+    n_s = pieces_map[F.col("sub_id")]
+    s = s.withColumn(
+        "_tm_salt", F.explode(F.when(n_s.isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), n_s - 1)))
+    )
+    joined = c.join(s, (c["link_id"] == s["sub_id"]) & (c["_tm_salt"] == s["_tm_salt"]), "inner")
+    return joined.select(
+        "id", "body", "created_utc", "link_id", "author_flair_text", "cscore", "sub_id", "title", "sscore", *extra
     )
-    return hot_part.unionByName(cold_part)
 
 
 # Largest story side broadcast whole: a row count and exact byte size both
@@ -147,7 +164,7 @@ def attach_stories_checked(comments: DataFrame, submissions: DataFrame, extra: I
     """``attach_stories`` with an explicit strategy for big, skewed inputs.
 
     A story side of checked, bounded size is broadcast, so no shuffle (and
-    no skew) arises at all; beyond the bound hot stories are joined apart
+    no skew) arises at all; beyond the bound hot stories are salted
     (``attach_stories_split_hot``).  Same rows as ``attach_stories``.
     """
     if story_side_fits_broadcast(submissions):
