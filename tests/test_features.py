@@ -79,3 +79,19 @@ def test_auc_null_when_one_class(spark):
     row = auc(df).first()
     assert row["auc"] is None and row["n_pos"] == 2 and row["n_neg"] == 0
     assert auc(df.limit(0)).first()["auc"] is None
+
+
+def test_model_evaluator_is_the_exact_rank_auc(spark):
+    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.sql import types as T
+
+    from threadmood.plans.training import POSITIVE, evaluator
+
+    rng = random.Random(11)
+    rows = [(rng.random() < 0.4, round(rng.random(), 3)) for _ in range(3000)]
+    df = spark.createDataFrame(
+        [(int(t), Vectors.dense([-s, s])) for t, s in rows],
+        T.StructType([T.StructField("pos_label", T.IntegerType()), T.StructField("pos_raw", VectorUDT())]),
+    )
+    exact = _brute_auc([(s, int(t)) for t, s in rows])
+    assert evaluator(POSITIVE).evaluate(df) == pytest.approx(exact, abs=1e-12)

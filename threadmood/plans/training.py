@@ -113,8 +113,9 @@ def logistic(clf: Classifier, config: TrainingConfig) -> LogisticRegression:
 
 
 def evaluator(clf: Classifier) -> BinaryClassificationEvaluator:
+    """Exact area under ROC (``numBins=0``: the curve is not down-sampled; it stays an RDD)."""
     return BinaryClassificationEvaluator(
-        rawPredictionCol=f"{clf.prediction}_raw", labelCol=clf.target, metricName="areaUnderROC"
+        rawPredictionCol=f"{clf.prediction}_raw", labelCol=clf.target, metricName="areaUnderROC", numBins=0
     )
 
 
