@@ -87,8 +87,9 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
 def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan yields too few partitions.
 
-    Call it on a freshly read table before per-row CPU work (text cleaning,
-    scoring).  A big input is already split into many scan partitions and
+    Call it on a freshly read table (a plain scan) before per-row CPU work
+    (text cleaning, scoring); on a plan with joins, asking for the partition
+    count would make adaptive execution run those joins early.  A big input is already split into many scan partitions and
     passes through untouched; a small file that Spark reads as one
     partition (one row group) would otherwise run all of that work on one
     core.  Counting scan partitions of a plain file scan runs no job.
