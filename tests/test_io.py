@@ -90,3 +90,10 @@ def test_sql_text_functions_equal_dataframe_forms(spark, data_root):
     via_sql = sql_functions.text_forms_sql(spark, "odd_comments")
     via_df = with_text_forms(comments.select("id", "retrieved_on", "body")).drop("body")
     assert sorted(map(tuple, via_sql.collect()), key=str) == sorted(map(tuple, via_df.collect()), key=str)
+
+
+def test_shuffle_partitions_follow_input_size():
+    from threadmood.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024**4) == 819_200
