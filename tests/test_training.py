@@ -84,3 +84,15 @@ def test_term_weights_follow_the_labels(spark, bundle):
     weights = {r["term"]: (r["pos_weight"], r["neg_weight"]) for r in training.term_weights(spark, bundle).collect()}
     assert weights["love"][0] > 0 > weights["love"][1]
     assert weights["hate"][1] > 0 > weights["hate"][0]
+
+
+def test_threshold_is_strict(spark):
+    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.sql import types as T
+
+    from threadmood.plans.steps import with_decision
+
+    schema = T.StructType([T.StructField("p", VectorUDT())])
+    df = spark.createDataFrame([(Vectors.dense([0.8, 0.2]),), (Vectors.dense([0.79, 0.21]),), (Vectors.dense([0.9, 0.1]),)], schema)
+    got = [r["pos"] for r in with_decision(df, "p", 0.2, "pos").collect()]
+    assert got == [0.0, 1.0, 0.0]
