@@ -97,3 +97,12 @@ def test_shuffle_partitions_follow_input_size():
 
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * 1024**4) == 819_200
+
+
+def test_units_read_only_their_partition(spark, scratch_dir):
+    df = spark.range(100).select(F.col("id").cast("string").alias("id"), (F.col("id") % 4).cast("int").alias("unit"))
+    df.write.partitionBy("unit").parquet(f"{scratch_dir}/staged")
+    one = spark.read.parquet(f"{scratch_dir}/staged").filter(F.col("unit") == 2)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(unit" in plan and "= 2)" in plan
+    assert one.count() == 25

@@ -120,3 +120,11 @@ def test_grouping_sets_state_report(scored, regions):
 def test_reports_use_partial_aggregation(scored):
     plan = rates.rates_by_title(scored)._jdf.queryExecution().executedPlan().toString()
     assert "partial_avg" in plan
+
+
+def test_reports_read_only_their_columns(spark, scored, scratch_dir):
+    path = f"{scratch_dir}/scored"
+    scored.write.parquet(path)
+    plan = rates.rates_by_day(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
+    assert "created_utc" in read_schema and "title" not in read_schema and "author_flair_text" not in read_schema

@@ -301,25 +301,31 @@ def _stream_dirs(spark: SparkSession, job: str, run_dir: str | None) -> tuple[st
     return f"{run_dir}/output", f"{run_dir}/checkpoint"
 
 
-def stream_dedup_comments(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_dedup_comments(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream comments and pass each id on once, as its first crawl."""
     out, ck = _stream_dirs(spark, "stream_dedup", run_dir)
-    stream = read_stream(spark, table_path(data_dir, "comments"), schemas.COMMENTS)
+    stream = read_stream(spark, table_path(data_dir, "comments"), schemas.COMMENTS, max_files_per_trigger)
     return stream_dedup.stream_dedup_comments(stream, out, ck)
 
 
-def stream_story_activity(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_story_activity(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream comments and count comments and distinct authors per story and hour."""
     out, ck = _stream_dirs(spark, "stream_activity", run_dir)
-    stream = read_stream(spark, table_path(data_dir, "comments"), schemas.COMMENTS)
+    stream = read_stream(spark, table_path(data_dir, "comments"), schemas.COMMENTS, max_files_per_trigger)
     return stream_aggregates.stream_story_activity(stream, out, ck)
 
 
-def stream_score_comments(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_score_comments(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream comments and score them with the saved classifiers."""
     bundle = training.models_for(spark, data_dir)
     out, ck = _stream_dirs(spark, "stream_score", run_dir)
-    stream = read_stream(spark, table_path(data_dir, "comments"), schemas.COMMENTS)
+    stream = read_stream(spark, table_path(data_dir, "comments"), schemas.COMMENTS, max_files_per_trigger)
     return stream_scoring.stream_score_comments(
         stream, read_table(spark, data_dir, "submissions"), bundle.pipeline, out, ck
     )
