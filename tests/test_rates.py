@@ -128,3 +128,11 @@ def test_reports_read_only_their_columns(spark, scored, scratch_dir):
     plan = rates.rates_by_day(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "created_utc" in read_schema and "title" not in read_schema and "author_flair_text" not in read_schema
+
+
+def test_top_stories_with_support_drop_thin_titles(scored):
+    got = rates.top_stories_with_support(scored, k=10, min_rows=2).collect()
+    assert sorted((r["list"], r["rank"], r["title"], r["n_rows"]) for r in got) == [
+        ("negative", 1, "Alpha", 3), ("negative", 2, "Gamma", 2), ("positive", 1, "Alpha", 3), ("positive", 2, "Gamma", 2)]
+    plan = rates.top_stories_with_support(scored)._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan

@@ -152,6 +152,32 @@ def top_stories(scored: DataFrame, by: str = "pos", k: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "title", *RATE_COLUMNS)
 
 
+def top_stories_with_support(scored: DataFrame, k: int = 10, min_rows: int = 10) -> DataFrame:
+    """Both top-``k`` title lists, counting only titles with at least ``min_rows`` scored comments.
+
+    ``list`` ('positive' or 'negative'), ``rank``, ``title``, ``n_rows`` and
+    both rates; ties go to the smaller title.  One aggregation feeds both
+    lists; each list is a per-task top-k.
+    """
+    titles = scored.groupBy("title").agg(F.count(F.lit(1)).alias("n_rows"), *rate_aggregates())
+    # Both branches share this subtree, so Spark reuses its shuffle.
+    titles = titles.filter(F.col("n_rows") >= F.lit(min_rows))
+    lists = []
+    for name, metric in (("positive", "avg_pos"), ("negative", "avg_neg")):
+        order = [F.desc(metric), F.asc("title")]
+        top = titles.orderBy(*order).limit(k)
+        lists.append(
+            top.select(
+                F.lit(name).alias("list"),
+                F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                "title",
+                F.col("n_rows").cast("bigint").alias("n_rows"),
+                *RATE_COLUMNS,
+            )
+        )
+    return lists[0].unionByName(lists[1])
+
+
 def daily_series(daily: DataFrame, exclude: Iterable[dt.date] = KNOWN_BAD_DAYS) -> DataFrame:
     """A daily report as a chart series: bad days removed, sorted by date."""
     return drop_values(daily, "date", list(exclude)).orderBy("date")
@@ -289,6 +315,17 @@ TOP_NEGATIVE_STORIES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY avg_neg DESC, title ASC) AS INTEGER) AS rank, title, avg_pos, avg_neg
 FROM ({RATES_BY_TITLE_SQL}) t ORDER BY avg_neg DESC, title ASC LIMIT 10
 """
+TOP_STORIES_WITH_SUPPORT_SQL = """
+WITH t AS (SELECT title, count(*) AS n_rows, avg(pos) AS avg_pos, avg(neg) AS avg_neg
+           FROM scored GROUP BY title HAVING count(*) >= 10)
+SELECT * FROM (
+  SELECT 'positive' AS list, CAST(row_number() OVER (ORDER BY avg_pos DESC, title) AS INTEGER) AS rank,
+         title, n_rows, avg_pos, avg_neg FROM t) WHERE rank <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT 'negative' AS list, CAST(row_number() OVER (ORDER BY avg_neg DESC, title) AS INTEGER) AS rank,
+         title, n_rows, avg_pos, avg_neg FROM t) WHERE rank <= 10
+"""
 DAILY_SERIES_SQL = f"""
 SELECT * FROM ({RATES_BY_DAY_SQL}) d WHERE date <> DATE '2018-12-31' ORDER BY date
 """
