@@ -204,6 +204,23 @@ def score_comments(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return scoring.checkpoint_scored(scoring.score(_candidates(spark, data_dir), bundle.pipeline), out_dir)
 
 
+def score_comments_in_units(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, units: int = 16
+) -> DataFrame:
+    """Score every candidate with the saved classifiers in durable, restartable units.
+
+    Calling it again with the same ``job_dir`` after a stop resumes where the
+    stopped run left off; the result equals ``score_comments``.
+    """
+    bundle = training.models_for(spark, data_dir)
+    job_dir = _out(spark, "score_in_units", job_dir)
+
+    def scorer(rows: DataFrame) -> DataFrame:
+        return scoring.score(rows, bundle.pipeline)
+
+    return scoring.score_in_units(spark, _candidates(spark, data_dir), scorer, job_dir, units=units)
+
+
 def score_sample(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 0, out_dir: str | None = None) -> DataFrame:
     """Score a repeatable sample of story pairs (sampled before the text filters)."""
     bundle = training.models_for(spark, data_dir)
