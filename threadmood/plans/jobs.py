@@ -180,14 +180,16 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum((F.col("pos") == F.col("pos_saved")).cast("long")).alias("pos_same"),
         F.sum((F.col("neg") == F.col("neg_saved")).cast("long")).alias("neg_same"),
     )
-    return totals.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit(training.POSITIVE.name).alias("classifier"), F.col("n").alias("n_rows"), F.col("pos_same").alias("n_same")),
-                F.struct(F.lit(training.NEGATIVE.name).alias("classifier"), F.col("n").alias("n_rows"), F.col("neg_same").alias("n_same")),
-            )
-        ).alias("r")
-    ).select("r.classifier", F.coalesce("r.n_rows", F.lit(0)).cast("bigint").alias("n_rows"), F.coalesce("r.n_same", F.lit(0)).cast("bigint").alias("n_same"))
+    per_classifier = [
+        F.struct(F.lit(clf.name).alias("classifier"), F.col("n").alias("n_rows"), F.col(same).alias("n_same"))
+        for clf, same in ((training.POSITIVE, "pos_same"), (training.NEGATIVE, "neg_same"))
+    ]
+    rows = totals.select(F.explode(F.array(*per_classifier)).alias("r"))
+    return rows.select(
+        "r.classifier",
+        F.coalesce("r.n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce("r.n_same", F.lit(0)).cast("bigint").alias("n_same"),
+    )
 
 
 # ---------------------------------------------------------------- scoring
