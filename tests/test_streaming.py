@@ -83,3 +83,21 @@ def test_story_activity_counts_distinct_authors(spark, scratch_dir):
     hours = got.select("story_key", (F.col("hour_start").cast("long") / 3600).cast("int").alias("h"), "n_comments", "n_authors")
     result = {(r["story_key"], r["h"]): (r["n_comments"], r["n_authors"]) for r in hours.collect()}
     assert result == {("s1", 10): (3, 1), ("s1", 11): (2, 1)}
+
+
+def test_continuous_daily_rates_pick_up_new_files(spark, small_dir, scratch_dir):
+    comments = spark.read.parquet(f"{small_dir}/comments.parquet").filter(F.col("body").isNotNull())
+    incoming = _stage(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    _deliver(comments.filter("retrieved_on % 2 = 0"), _stage(scratch_dir, "s0"), incoming, "a")
+    out, ck = _stage(scratch_dir, "out"), _stage(scratch_dir, "ck")
+    stream = _with_fake_scores(read_stream(spark, incoming, schemas.COMMENTS))
+    query = aggregates.start_daily_rates(stream, out, ck, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        _deliver(comments.filter("retrieved_on % 2 = 1"), _stage(scratch_dir, "s1"), incoming, "b")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = aggregates.daily_rates_from(spark, out)
+    assert sum(r["n_rows"] for r in got.collect()) == comments.count()

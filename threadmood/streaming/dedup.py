@@ -26,7 +26,7 @@ from threadmood import workspace
 from threadmood.operators.latest import earliest_versions
 from threadmood.schemas import COMMENTS
 from threadmood.sources.tables import write_parquet
-from threadmood.streaming.io import run_to_end
+from threadmood.streaming.io import run_to_end, start_stream
 
 _IDS = T.StructType([T.StructField("id", T.StringType())])
 
@@ -74,3 +74,8 @@ def stream_dedup_comments(comment_stream: DataFrame, out_dir: str, checkpoint: s
     sink = FirstCrawlSink(out_dir)
     run_to_end(comment_stream.writeStream.foreachBatch(sink), checkpoint)
     return sink.read(comment_stream.sparkSession)
+
+
+def start_dedup_comments(comment_stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Start passing first crawls on; read them with ``FirstCrawlSink(out_dir).read(spark)``."""
+    return start_stream(comment_stream.writeStream.foreachBatch(FirstCrawlSink(out_dir)), checkpoint, trigger)

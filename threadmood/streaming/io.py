@@ -86,12 +86,22 @@ class ChangelogSink:
         return newest.select(*keys, *[F.col(f"_tm_row.{c}").alias(c) for c in others])
 
 
+def start_stream(query_writer, checkpoint: str, trigger: dict | None = None):
+    """Start a stream with progress kept in ``checkpoint``; returns the ``StreamingQuery``.
+
+    ``trigger`` takes ``DataStreamWriter.trigger`` keywords, e.g.
+    ``{"processingTime": "1 minute"}`` for continuous operation; the default
+    processes everything available and stops.
+    """
+    return query_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+
+
 def run_to_end(query_writer, checkpoint: str):
-    """Start a stream that processes everything available, then stops.
+    """Process everything available, then stop.
 
     ``availableNow`` reads all input present at start in bounded batches and
     stops; progress lives in ``checkpoint``, so a second call resumes.
     """
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = start_stream(query_writer, checkpoint)
     query.awaitTermination()
     return query

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from threadmood.operators.corpus import scoring_candidates
 from threadmood.plans.scoring import score
 from threadmood.schemas import SCORED
-from threadmood.streaming.io import run_to_end
+from threadmood.streaming.io import run_to_end, start_stream
 
 
 def scored_stream(
@@ -39,3 +39,12 @@ def stream_score_comments(
     writer = scored_stream(comment_stream, submissions, model).writeStream.format("parquet").option("path", out_dir)
     run_to_end(writer.outputMode("append"), checkpoint)
     return spark.read.schema(SCORED).parquet(out_dir)
+
+
+def start_score_comments(
+    comment_stream: DataFrame, submissions: DataFrame, model: PipelineModel, out_dir: str, checkpoint: str,
+    trigger: dict | None = None,
+):
+    """Start scoring arriving comments into Parquet at ``out_dir``; returns the ``StreamingQuery``."""
+    writer = scored_stream(comment_stream, submissions, model).writeStream.format("parquet").option("path", out_dir)
+    return start_stream(writer.outputMode("append"), checkpoint, trigger)
