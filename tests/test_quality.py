@@ -104,3 +104,14 @@ def test_scored_store_merges_in_any_order(spark, data_root, scratch_dir):
     many.merge(early_c, early_s)
     got = many.merge(late_c, late_s)
     assert sorted(map(tuple, got.collect()), key=str) == expected
+
+
+def test_latest_versions_ignore_input_order(spark):
+    rows = [("a", 1, "old"), ("a", 3, "new"), ("a", 2, "mid"), ("b", 5, "only"), ("b", 5, "only")]
+    df = spark.createDataFrame(rows, "id string, retrieved_on long, body string")
+    want = [("a", 3, "new"), ("b", 5, "only")]
+    assert sorted(map(tuple, latest.latest_versions(df).collect())) == want
+    flipped = spark.createDataFrame(list(reversed(rows)), df.schema).repartition(3)
+    assert sorted(map(tuple, latest.latest_versions(flipped).collect())) == want
+    firsts = sorted(map(tuple, latest.earliest_versions(flipped).collect()))
+    assert firsts == [("a", 1, "old"), ("b", 5, "only")]

@@ -46,3 +46,11 @@ def test_halves_are_per_classifier_and_copies_agree(spark):
     assert sum(pos[k] != neg[k] for k in pos) > 600
     n = len(pos)
     assert abs(sum(pos.values()) - n / 2) <= 4 * math.sqrt(n) / 2
+
+
+def test_split_is_unchanged_by_repartitioning(spark):
+    df = spark.range(3000).select(F.col("id").cast("string").alias("k"), (F.col("id") % 5).alias("v"))
+    a = [sorted(r["k"] for r in p.collect()) for p in split_rows(df, (0.7, 0.3), seed=9, key=["k", "v"])]
+    shuffled = df.repartition(11).orderBy(F.rand(3))
+    b = [sorted(r["k"] for r in p.collect()) for p in split_rows(shuffled, (0.7, 0.3), seed=9, key=["k", "v"])]
+    assert a == b
