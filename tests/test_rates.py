@@ -136,3 +136,17 @@ def test_top_stories_with_support_drop_thin_titles(scored):
         ("negative", 1, "Alpha", 3), ("negative", 2, "Gamma", 2), ("positive", 1, "Alpha", 3), ("positive", 2, "Gamma", 2)]
     plan = rates.top_stories_with_support(scored)._jdf.queryExecution().executedPlan().toString()
     assert "Union" in plan
+
+
+def test_written_reports_equal_computed_ones(spark, scored, regions, scratch_dir):
+    from threadmood.plans.reporting import write_all_reports
+    from threadmood.sources.reports import read_report
+
+    manifest = {r["report"]: r for r in write_all_reports(spark, scored, regions, scratch_dir).collect()}
+    daily = rates.rates_by_day(scored)
+    back = read_report(spark, manifest["rates_by_day"]["path"], daily.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, daily.collect()))
+    top = rates.top_stories(scored, "neg", 10)
+    back_top = read_report(spark, manifest["top_negative_stories"]["path"], top.schema)
+    assert [tuple(r) for r in back_top.collect()] == [tuple(r) for r in top.collect()]
+    assert manifest["rates_by_state"]["n_rows"] == 2

@@ -9,6 +9,8 @@ headered CSV file.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,27 +36,33 @@ REPORT_ORDER = {
 
 
 def write_all_reports(spark: SparkSession, scored: DataFrame, regions: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
-    """Write the reports below ``out_dir``; returns ``report, path, n_rows`` per file."""
+    """Write the reports below ``out_dir``; returns ``report, path, n_rows`` per file.
+
+    The reports are independent small jobs over one persisted aggregate, so
+    they are submitted together from a thread pool.
+    """
     combined = rates.all_rates(scored, regions).persist()
     try:
-        manifest = []
+        combined.count()
+        reports = {}
         for name, order in REPORT_ORDER.items():
             report = rates.report_from_all(combined, name)
-            if order:
-                report = report.orderBy(*order)
-            path = f"{out_dir}/{name}"
-            write_report(report, path)
-            manifest.append((name, path, report.count()))
+            reports[name] = report.orderBy(*order) if order else report
         titles = rates.report_from_all(combined, "rates_by_title")
         for name, by in (("top_positive_stories", "pos"), ("top_negative_stories", "neg")):
             metric = f"avg_{by}"
             top = titles.orderBy(F.desc(metric), F.asc("title")).limit(k)
             ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(metric), F.asc("title"))).cast("int"))
-            ranked = ranked.select("rank", "title", *rates.RATE_COLUMNS).orderBy("rank")
+            reports[name] = ranked.select("rank", "title", *rates.RATE_COLUMNS).orderBy("rank")
+
+        def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+            name, report = item
             path = f"{out_dir}/{name}"
-            write_report(ranked, path)
-            manifest.append((name, path, ranked.count()))
+            write_report(report, path)
+            return name, path, report.count()
+
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            manifest = list(pool.map(write, reports.items()))
     finally:
         combined.unpersist()
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
-
