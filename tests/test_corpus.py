@@ -120,3 +120,33 @@ def test_loose_flairs_map_to_their_state(spark):
     got = sorted((r["author_flair_text"], r["state"]) for r in corpus.canonical_regions(df, regions).collect())
     assert got == sorted([(" Texas ", "Texas"), ("TEXAS,usa", "Texas"), ("TX", "Texas"), ("Texas", "Texas"),
                           ("Texas, USA", "Texas"), ("dc", "District of Columbia"), ("texas", "Texas"), ("tx", "Texas")])
+
+
+def test_a_story_with_a_third_of_all_comments_is_spread(spark):
+    from pyspark.sql import functions as F
+
+    n = 30_000
+    comments = spark.range(n).select(
+        F.concat(F.lit("c"), F.col("id").cast("string")).alias("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("t3_hot")).otherwise(F.concat(F.lit("t3_s"), (F.col("id") % 500).cast("string"))).alias("link_id"),
+        F.lit("some text").alias("body"),
+        F.col("id").alias("created_utc"),
+        F.lit(None).cast("string").alias("author_flair_text"),
+        F.lit(1).cast("long").alias("score"),
+    )
+    stories = spark.range(500).select(
+        F.concat(F.lit("s"), F.col("id").cast("string")).alias("id"), F.lit("t").alias("title"), F.lit(1).cast("long").alias("score")
+    ).unionByName(spark.createDataFrame([("hot", "megathread", 9)], "id string, title string, score long"))
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")
+    previous = [spark.conf.get(k) for k in keys]
+    spark.conf.set(keys[0], "-1")
+    spark.conf.set(keys[1], "false")
+    try:
+        salted = corpus.attach_stories_split_hot(comments, stories)
+        sizes = [r["count"] for r in salted.groupBy(F.spark_partition_id()).count().collect()]
+        plain = corpus.attach_stories(comments, stories).count()
+    finally:
+        for k, v in zip(keys, previous):
+            spark.conf.set(k, v)
+    assert sum(sizes) == plain == n
+    assert max(sizes) < n / 3
