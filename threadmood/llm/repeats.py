@@ -7,14 +7,15 @@ few have to travel:
 1. Each window is named by the smallest hash of its ``ANCHOR``-byte strings.
    Equal windows have equal names; a window whose name occurs at one place in
    the corpus is unique and needs no more work.
-2. The others are taken in blocks of up to ``BLOCK`` windows at the same
-   distance from their anchor.  Where all texts agree on a block, it is compared
-   as one string.
-3. Only where texts differ are single windows shuffled, as a hash and a place.
+2. The others travel in blocks of up to ``BLOCK`` windows at the same distance
+   from their anchor: the hash of the first window, then one byte that leaves
+   and one that enters for each further window.  The task that gets all blocks
+   of an anchor rolls the hashes out and compares them.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -24,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmood.llm.common import spread_hash, stored, table
+from threadmood.llm.common import spread_hash, table
 
 LENGTH = 400
 ANCHOR = 32
@@ -33,11 +34,14 @@ WIDTH = LENGTH - ANCHOR + 1
 BLOCK = 32
 #: Bits of each lookup table: 16 MB, whatever the corpus.  A full table costs time, not results.
 TABLE_BITS = 27
-#: Windows compared in one task, at most about so many.
-SHARD_WINDOWS = 2_000_000
-
-#: Columns of a pack of windows, each the bytes of one array.
-_PACKED = {"hashes": np.uint64, "places": np.int64, "starts": np.int32, "spans": np.int16}
+#: Text whose windows are compared in one task.
+SHARD_BYTES = 4 << 20
+
+#: Columns of a pack of blocks, each the bytes of one array.
+_PACKED = {
+    "hashes": np.uint64, "places": np.int64, "starts": np.int32, "counts": np.int8,
+    "leaving": np.uint8, "entering": np.uint8,
+}
 _CODES = np.random.default_rng(7).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -56,7 +60,7 @@ class Windows:
     """The windows of one text of LENGTH bytes or more: their names, anchors and hashes."""
 
     def __init__(self, text: str):
-        data = np.frombuffer(text.encode(), np.uint8)
+        self.data = data = np.frombuffer(text.encode(), np.uint8)
         n = len(data)
         size = 1 << max(16, n.bit_length())  # few table sizes, so that they are shared
         self.undo = _powers(_INVERSE, size)
@@ -74,10 +78,6 @@ class Windows:
         highest = _sliding(np.maximum, np.concatenate((edge, self.names, edge)), WIDTH, np.uint64(0))
         return np.flatnonzero(highest == self.parts)
 
-    def hashes(self, starts: np.ndarray, size: np.ndarray | int) -> np.ndarray:
-        found = (self.sums[starts + size] - self.sums[starts]) * self.undo[starts] * _MIX
-        return (found ^ (found >> np.uint64(32)) ^ np.asarray(size, np.uint64)) * _MIX
-
     def blocks(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Blocks of windows whose names are in the bit table ``known``: key, first start, windows."""
         at = np.flatnonzero(_listed(known, self.names))
@@ -137,57 +137,60 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     names = texts.select("text").mapInPandas(anchors, "value long").groupBy("value").count()
     known = _bit_table(names.where("count > 1"))
 
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for windows in map(Windows, batch["text"]):
-                keys, first, count = windows.blocks(known.value)
-                found.append((keys, windows.hashes(first, count + LENGTH - 1)))
-            keys, whole = (np.concatenate(c).view(np.int64) for c in zip(*found, strict=True))
-            yield pd.DataFrame({"value": keys, "whole": whole})
-
-    seen = texts.select("text").mapInPandas(blocks, "value long, whole long").groupBy("value").agg(
-        F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")
-    )
-    seen = stored(seen.where("n > 1"), "repeats-blocks")
-    mixed = _bit_table(seen.where("low != high"))
-    shards = 64 + (seen.agg(F.sum("n")).first()[0] or 0) * BLOCK // SHARD_WINDOWS
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = 64 + size // SHARD_BYTES
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def travelling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
+            packs: dict[int, list[tuple[bytes, ...]]] = defaultdict(list)
             for place, text in zip(batch["place"], batch["text"], strict=True):
                 windows = Windows(text)
                 keys, first, count = windows.blocks(known.value)
-                single = _listed(mixed.value, keys)
-                times = np.where(single, count, 1)
-                inner = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                start, span = np.repeat(first, times) + inner, np.repeat(np.where(single, 1, count), times)
-                shard = np.repeat((keys % np.uint64(shards)).astype(np.int32), times)
-                parts.append((shard, windows.hashes(start, span + LENGTH - 1), np.full(len(start), place), start.astype(np.int32), span.astype(np.int16)))
-            columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
-            order = np.argsort(columns[0], kind="stable")
-            columns = [c[order] for c in columns]
-            cuts = np.concatenate(([0], np.flatnonzero(np.diff(columns[0])) + 1, [len(order)]))[: len(order) + 1]
-            yield pd.DataFrame(
-                [(int(columns[0][a]), *(c[a:b].tobytes() for c in columns[1:])) for a, b in zip(cuts, cuts[1:], strict=False) if b > a],
-                columns=["shard", *_PACKED],
-            )
-
-    def equal(packs: pd.DataFrame) -> pd.DataFrame:
-        hashes, place, start, span = (np.frombuffer(b"".join(packs[c]), kind) for c, kind in _PACKED.items())
-        order = np.argsort(hashes)
-        same = np.diff(hashes[order]) == 0
-        again = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
-        again = again[np.lexsort((start[again], place[again]))]
-        place, start, end = place[again], start[again], start[again] + span[again]
-        joins = (np.diff(place) == 0) & (start[1:] <= end[:-1])
-        lead = np.flatnonzero(np.insert(~joins, 0, True)[: len(again)])
-        tail = np.append(lead[1:] - 1, len(again) - 1)[: len(lead)]
-        return pd.DataFrame({"place": place[lead], "first": start[lead], "last": end[tail] - 1})
-
-    packed = texts.select("place", "text").mapInPandas(compared, "shard int, " + ", ".join(f"{c} binary" for c in _PACKED))
-    return packed.groupBy("shard").applyInPandas(equal, "place long, first int, last int")
+                if not len(keys):
+                    continue
+                hashes = (windows.sums[first + LENGTH] - windows.sums[first]) * windows.undo[first]
+                shard = (keys % np.uint64(shards)).astype(np.int64)
+                order = np.argsort(shard, kind="stable")
+                ends = np.append(np.flatnonzero(np.diff(shard[order])) + 1, len(order))
+                for a, b in zip(np.append(0, ends[:-1]), ends, strict=True):
+                    at = order[a:b]
+                    further = _ranges(first[at], count[at] - 1)
+                    columns = (hashes[at], np.full(b - a, place), first[at].astype(np.int32), count[at].astype(np.int8), windows.data[further], windows.data[further + LENGTH])
+                    packs[int(shard[at[0]])].append(tuple(c.tobytes() for c in columns))
+            rows = [(shard, *map(b"".join, zip(*pack, strict=True))) for shard, pack in packs.items()]
+            yield pd.DataFrame(rows, columns=["shard", *_PACKED])
+
+    packed = texts.select("place", "text").mapInPandas(travelling, "shard int, " + ", ".join(f"{c} binary" for c in _PACKED))
+    return packed.groupBy("shard").applyInPandas(equal_windows, "place long, first int, last int")
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for each start, as often as its count says."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+def equal_windows(packs: pd.DataFrame) -> pd.DataFrame:
+    """Runs of windows in the blocks of one shard that occur more than once there."""
+    hashes, places, starts, counts, leaving, entering = (np.frombuffer(b"".join(packs[c]), kind) for c, kind in _PACKED.items())
+    counts = counts.astype(np.int64)
+    step = _ranges(np.zeros(len(counts), np.int64), counts)  # place of each window in its block
+    powers = _powers(_BASE, 1 << 16)
+    # A window's hash is a sum of code * base^i: drop the first byte, add one behind, divide by the base.
+    change = np.zeros(len(step), np.uint64)
+    later = step[step > 0]
+    change[step > 0] = _CODES[entering] * powers[later - 1 + LENGTH] - _CODES[leaving] * powers[later - 1]
+    rolled = np.cumsum(change, dtype=np.uint64)
+    head = np.cumsum(counts) - counts
+    rolled = (rolled + np.repeat(hashes - rolled[head], counts)) * _powers(_INVERSE, 1 << 16)[step]
+    order = np.argsort(rolled)
+    same = np.diff(rolled[order]) == 0
+    again = np.zeros(len(order), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    block = np.repeat(np.arange(len(counts)), counts)
+    opens = np.flatnonzero(again & ~(np.append(False, again[:-1]) & (step > 0)))
+    closes = np.flatnonzero(again & ~(np.append(again[1:], False) & (np.append(step[1:], 0) > 0)))
+    at = block[opens]
+    return pd.DataFrame({"place": places[at], "first": starts[at] + step[opens], "last": starts[at] + step[closes]})
 
 
 def kept_bytes(data: bytes, runs: list[tuple[int, int]]) -> tuple[bytes, int]:
