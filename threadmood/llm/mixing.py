@@ -91,11 +91,10 @@ def plan_mix(
             (F.col("finish") * F.lit(float(2**62))).cast("long").alias("time"),
         )
     )
-    budget = targets.agg(F.sum("target").alias("budget"))
+    budget = targets.agg(F.sum("target")).first()[0] or 0.0
     taken = (
         running_total(copies, "mix", "time", "size", "spent", bits=12)
-        .crossJoin(F.broadcast(budget))  # one row
-        .where(F.col("spent") <= F.ceil("budget"))
+        .where(F.col("spent") <= budget + 1)
     )
     stops = taken.groupBy("queue").agg(
         *[F.max(F.when(F.col("epoch") == e, F.col("place"))).alias(f"stop{e}") for e in range(EPOCHS)]

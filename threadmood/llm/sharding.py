@@ -86,12 +86,12 @@ def propagate(rows: DataFrame, shards: int, quota: float, rounds: int) -> tuple[
     return state.select("link", "piece", F.col("shard").alias("home")), load
 
 
-def shard(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataFrame:
+def shard(docs: DataFrame, shards: int = 24, rounds: int = 4, carry: Sequence[str] | None = None) -> DataFrame:
     """Add shard (0 to shards - 1) and slot (0, 1, ... within the shard) to documents.
 
     Needs doc_id and text, either of which may be null; null texts are linked
-    with each other.  Other columns are carried along whatever their names, but
-    columns called shard or slot are replaced.  Row counts of the shards differ
+    with each other.  The columns in ``carry`` (default: all) are returned
+    whatever their names, but shard and slot are replaced.  Row counts of the shards differ
     by one at most, for repeated rows and a single huge text too.
     """
     narrow = stored(_described(docs.select("doc_id", "text")).drop("doc_id", "text"), "shard-rows")
@@ -102,7 +102,7 @@ def shard(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataFrame:
     free = [max(0, q - has) for q, has in zip(quotas, load, strict=True)]
     ends = [sum(free[: s + 1]) / max(1, sum(free)) for s in range(shards)]
     filler = F.size(F.filter(F.array(*[F.lit(e) for e in ends[:-1]]), lambda end: end <= _unit("place", F.lit("fill"))))
-    kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    kept = [c for c in carry or docs.columns if c.lower() not in ("shard", "slot")]
     placed = (
         _described(docs.select("doc_id", "text", F.struct(*kept).alias("row")))
         .drop("doc_id", "text")
@@ -148,7 +148,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     described = docs.select("doc_id", "text", size.alias("size"), crc.alias("text_crc32"))
-    return shard(described).select(
+    return shard(described, carry=["doc_id", "size", "text_crc32"]).select(
         "doc_id", "size", "text_crc32",
         F.lit("rows").alias("law"),
         "shard", "slot",
