@@ -15,7 +15,6 @@ few have to travel:
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -142,22 +141,29 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
 
     def travelling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            packs: dict[int, list[tuple[bytes, ...]]] = defaultdict(list)
+            found = []
             for place, text in zip(batch["place"], batch["text"], strict=True):
                 windows = Windows(text)
                 keys, first, count = windows.blocks(known.value)
-                if not len(keys):
-                    continue
-                hashes = (windows.sums[first + LENGTH] - windows.sums[first]) * windows.undo[first]
-                shard = (keys % np.uint64(shards)).astype(np.int64)
-                order = np.argsort(shard, kind="stable")
-                ends = np.append(np.flatnonzero(np.diff(shard[order])) + 1, len(order))
-                for a, b in zip(np.append(0, ends[:-1]), ends, strict=True):
-                    at = order[a:b]
-                    further = _ranges(first[at], count[at] - 1)
-                    columns = (hashes[at], np.full(b - a, place), first[at].astype(np.int32), count[at].astype(np.int8), windows.data[further], windows.data[further + LENGTH])
-                    packs[int(shard[at[0]])].append(tuple(c.tobytes() for c in columns))
-            rows = [(shard, *map(b"".join, zip(*pack, strict=True))) for shard, pack in packs.items()]
+                if len(keys):
+                    hashes = (windows.sums[first + LENGTH] - windows.sums[first]) * windows.undo[first]
+                    further = _ranges(first, count - 1)
+                    found.append((keys, hashes, np.full(len(keys), place), first, count, windows.data[further], windows.data[further + LENGTH]))
+            if not found:
+                continue
+            keys, *columns, counts, leaving, entering = map(np.concatenate, zip(*found, strict=True))
+            shard = (keys % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            moved = _ranges((np.cumsum(counts - 1) - counts + 1)[order], counts[order] - 1)
+            columns = [c[order] for c in (*columns, counts)] + [leaving[moved], entering[moved]]
+            columns = [c.astype(kind) for c, kind in zip(columns, _PACKED.values(), strict=True)]
+            blocks = np.append(0, np.flatnonzero(np.diff(shard[order])) + 1)
+            ends = np.append(blocks[1:], len(order))
+            further = np.append(0, np.cumsum(counts[order] - 1))
+            rows = [
+                (int(shard[order[a]]), *(c[a:b].tobytes() for c in columns[:4]), *(c[further[a] : further[b]].tobytes() for c in columns[4:]))
+                for a, b in zip(blocks, ends, strict=True)
+            ]
             yield pd.DataFrame(rows, columns=["shard", *_PACKED])
 
     packed = texts.select("place", "text").mapInPandas(travelling, "shard int, " + ", ".join(f"{c} binary" for c in _PACKED))
