@@ -26,7 +26,7 @@ DISCOUNT = 0.75
 STRETCH = 40
 THRESHOLD = 0.3
 #: At most about so many labelled documents are used for fitting.
-MAX_LABELLED = 60_000
+MAX_LABELLED = 12_000
 #: Word scores that a task remembers.
 CACHED_WORDS = 1_000_000
 
@@ -62,7 +62,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
         .select("toxic", "n", F.explode(grams).alias("gram"))
         .groupBy("gram")
         .agg(F.sum("toxic").alias("toxic"), (F.sum("n") - F.sum("toxic")).alias("ordinary"))
-        .where("toxic + ordinary > 1")
+        .where("toxic + ordinary > 2")
     )
 
 
@@ -73,11 +73,12 @@ def fit_ratios(grams: pd.DataFrame) -> tuple[dict[str, float], dict[str, float]]
     of labelled documents used.
     """
     by_length = {k: g.set_index("gram")[["toxic", "ordinary"]].astype(float) for k, g in grams.groupby(grams["gram"].str.len())}
+    del grams
     shorter = pd.DataFrame(columns=["toxic", "ordinary"], dtype=float)
     ratios: dict[str, float] = {}
     backoffs: dict[str, float] = {}
     for k in range(1, ORDER + 1):
-        own = by_length.get(k)
+        own = by_length.pop(k, None)
         if own is None:
             break
         if k <= OWN_CONTEXT:
