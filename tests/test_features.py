@@ -69,11 +69,23 @@ def test_auc_matches_pair_count(spark, seed):
     rng = random.Random(seed)
     pairs = [(float(rng.randint(0, 20)) / 4, int(rng.random() < 0.3)) for _ in range(500)]
     df = spark.createDataFrame(pairs, "score double, target int").repartition(5)
-    got = auc(df, partitions=4).first()
+    got = auc(df).first()
     assert got["auc"] == pytest.approx(_brute_auc(pairs), abs=1e-12)
     assert got["n_pos"] + got["n_neg"] == 500
 
 
+def test_auc_is_exact_for_many_distinct_scores(spark):
+    rng = random.Random(4)
+    pairs = [(rng.random(), int(rng.random() < 0.5)) for _ in range(120_000)]
+    ranks = {s: i for i, (s, _) in enumerate(sorted(pairs), 1)}
+    n_pos = sum(t for _, t in pairs)
+    above = sum(ranks[s] for s, t in pairs if t) - n_pos * (n_pos + 1) / 2
+    df = spark.createDataFrame(pairs, "score double, target int")
+    for parts in (2, 9):
+        got = auc(df.repartition(parts)).first()["auc"]
+        assert got == pytest.approx(above / (n_pos * (len(pairs) - n_pos)), abs=1e-12)
+
+
 def test_auc_null_when_one_class(spark):
     df = spark.createDataFrame([(0.1, 1), (0.2, 1)], "score double, target int")
     row = auc(df).first()

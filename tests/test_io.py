@@ -79,7 +79,7 @@ def test_scoring_in_units_resumes_without_loss_or_doubles(spark, small_dir, scra
     job = f"{scratch_dir}/job"
     assert scoring.score_in_units(spark, rows, scorer, job, units=5, stop_after=2) is None
     assert scoring.score_in_units(spark, rows, scorer, job, units=5, stop_after=1) is None
-    done = scoring.score_in_units(spark, rows, scorer, job, units=5)
+    done = scoring.score_in_units(spark, rows, scorer, job, units=3)  # the staged five units count
     whole = scorer(rows)
     assert sorted(map(tuple, done.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
 

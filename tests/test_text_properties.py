@@ -104,3 +104,21 @@ def test_clauses_drop_empty_runs(spark, cases):
     for row in got:
         _, clauses = brute_forms(row["body"])
         assert row["clauses"] == [" ".join(c) for c in clauses if c]
+
+
+def test_links_are_unwrapped_as_the_greedy_pattern_does(spark):
+    from pyspark.sql import functions as F
+
+    from threadmood.functions.sql import register_text_functions
+    from threadmood.functions.text import LINK_PATTERN, unwrap_links
+
+    rng = random.Random(8)
+    pieces = ["[", "]", "(", ")", "](http://", "](https://", "a", "é", " ", "\n"]  # made-up text
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 14))) for _ in range(4000)]
+    texts.append("[a](http://x " * 4000)  # takes hours with a backtracking pattern
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    register_text_functions(spark)
+    rows = df.select("t", unwrap_links("t").alias("got"), F.expr("tm_unwrap(t)").alias("sql")).collect()
+    for r in rows:
+        want = r["t"] if len(r["t"]) > 1000 else re.sub(LINK_PATTERN, r"\1", r["t"])
+        assert r["got"] == want == r["sql"]

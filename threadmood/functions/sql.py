@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmood.functions.text import HTTP_PATTERN, LINK_PATTERN, MARKS, TOKEN_PATTERN, WWW_PATTERN
+from threadmood.functions.text import HTTP_PATTERN, MARKS, TOKEN_PATTERN, WWW_PATTERN
 
 _MARK_LIST = ", ".join(f"'{m}'" for m in MARKS)
 
@@ -37,11 +37,23 @@ def function_definitions() -> list[str]:
     """The ``CREATE TEMPORARY FUNCTION`` statements, in dependency order."""
     clean = (
         "replace(regexp_replace(regexp_replace("
-        "CASE WHEN contains(t, '](http') THEN regexp_replace(t, {link}, '$1') ELSE t END, "
+        "CASE WHEN contains(t, '](http') THEN tm_unwrap(t) ELSE t END, "
         "{http}, ''), {www}, ''), '\\\\', '')"
-    ).format(link=_raw(LINK_PATTERN), http=_raw(HTTP_PATTERN), www=_raw(WWW_PATTERN))
+    ).format(http=_raw(HTTP_PATTERN), www=_raw(WWW_PATTERN))
     cells = f"transform(tokens, x -> CASE WHEN x IN ({_MARK_LIST}) THEN NULL ELSE x END)"
+    mark_end = (
+        "CASE WHEN contains(inside, '{mark}') THEN "
+        "length(inside) - length(substring_index(inside, '{mark}', -1)) - length('{mark}') END"
+    )
     return [
+        "CREATE OR REPLACE TEMPORARY FUNCTION tm_link_end(inside STRING) RETURNS INT RETURN greatest("
+        + ", ".join(mark_end.format(mark=m) for m in ("](http://", "](https://")) + ")",
+        "CREATE OR REPLACE TEMPORARY FUNCTION tm_unwrap_at(t STRING, rest STRING, first INT, last INT) RETURNS STRING "
+        "RETURN CASE WHEN first > 0 AND first <= last "
+        "THEN concat(left(t, first - 1), substr(t, first + 1, last - first), rest) ELSE t END",
+        "CREATE OR REPLACE TEMPORARY FUNCTION tm_unwrap(t STRING) RETURNS STRING RETURN "
+        "tm_unwrap_at(t, substring_index(t, ')', -1), instr(t, '['), "
+        "tm_link_end(left(t, length(t) - length(substring_index(t, ')', -1)) - 1)))",
         "CREATE OR REPLACE TEMPORARY FUNCTION tm_normalize(body STRING) RETURNS STRING "
         "RETURN translate(lower(coalesce(body, '')), '\\n\\t', '  ')",
         f"CREATE OR REPLACE TEMPORARY FUNCTION tm_clean_normalized(t STRING) RETURNS STRING RETURN {clean}",

@@ -57,13 +57,28 @@ def normalize(text: str | Column) -> Column:
 
 
 def unwrap_links(text: str | Column) -> Column:
-    """Replace a Markdown http(s) link by its anchor text (greedy match).
+    """Replace a Markdown http(s) link by its anchor text.
 
-    The regex only runs on text that holds ``](http``, which every match
-    needs; other rows skip the backtracking search entirely.
+    The link runs from the first ``[`` over the last ``](http://`` or
+    ``](https://`` to the last ``)`` behind it, as LINK_PATTERN matches it
+    greedily.  Finding these three places takes time linear in the text, which
+    the pattern itself does not where links are left open.
     """
     c = _col(text)
-    return F.when(c.contains("](http"), F.regexp_replace(c, LINK_PATTERN, "$1")).otherwise(c)
+
+    def unwrapped(t: Column) -> Column:
+        rest = F.substring_index(t, ")", -1)
+        inside = F.left(t, F.length(t) - F.length(rest) - 1)
+        ends = [
+            F.when(F.contains(inside, F.lit(mark)), F.length(inside) - F.length(F.substring_index(inside, mark, -1)) - len(mark))
+            for mark in ("](http://", "](https://")
+        ]
+        end = F.greatest(*ends)
+        start = F.instr(t, "[")
+        anchor = F.concat(F.left(t, start - 1), F.substr(t, start + 1, end - start), rest)
+        return F.when((start > 0) & (start <= end), anchor).otherwise(t)
+
+    return F.when(c.contains("](http"), F.get(F.transform(F.array(c), unwrapped), F.lit(0))).otherwise(c)
 
 
 def strip_urls(text: str | Column) -> Column:

@@ -1,52 +1,25 @@
-"""Area under the ROC curve as a distributed job.
-
-The rank form of AUC: the share of (positive, negative) pairs where the
-positive scores higher, ties counting one half.  Rows are first reduced to
-one count pair per distinct score (partial aggregation), then the distinct
-scores are range-partitioned and each partition is summed against the
-negatives below it.  No pair list is ever built, and no single task holds
-more than one range of distinct scores.
-"""
+"""Area under the ROC curve of scored rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def auc(df: DataFrame, score: str = "score", target: str = "target", partitions: int | None = None) -> DataFrame:
+def auc(df: DataFrame, score: str = "score", target: str = "target") -> DataFrame:
     """One row ``auc, n_pos, n_neg``; ``auc`` is NULL when a class is empty.
 
-    ``target`` is 1 for the positive class and anything else (not NULL) for
-    the negative class.
+    ``target`` is 1 for the positive class and anything else for the negative
+    class.  A NULL score ranks below all others.  The curve is not binned, so
+    the area is exact for any number of distinct scores.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_score = df.select(
-        F.col(score).cast("double").alias("s"),
-        F.when(F.col(target) == 1, 1).otherwise(0).alias("p"),
-    ).groupBy("s").agg(
-        F.sum("p").cast("bigint").alias("p"), (F.count(F.lit(1)) - F.sum("p")).cast("bigint").alias("n")
-    )
-    # Range-partition distinct scores, then add the negatives of all lower ranges.
-    ranged = per_score.repartitionByRange(parts, "s").withColumn("_part", F.spark_partition_id())
-    within = Window.partitionBy("_part").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_neg_below_local", F.coalesce(F.sum("n").over(within), F.lit(0)))
-    part_totals = ranged.groupBy("_part").agg(F.sum("n").alias("_part_neg"))
-    offsets = part_totals.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_part_neg").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_part", "_offset")
-    # part_totals has one row per range partition: a bounded broadcast.
-    joined = ranged.join(F.broadcast(offsets), "_part")
-    credit = F.col("p") * (F.col("_neg_below_local") + F.col("_offset") + F.col("n") * F.lit(0.5))
-    totals = joined.agg(
-        F.sum(credit).alias("_credit"),
-        F.coalesce(F.sum("p"), F.lit(0)).cast("bigint").alias("n_pos"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_neg"),
-    )
-    value = F.when(
-        (F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-        F.col("_credit") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")),
+    rows = df.select(
+        F.coalesce(F.col(score).cast("double"), F.lit(float("-inf"))).alias("score"),
+        F.when(F.col(target) == 1, 1.0).otherwise(0.0).alias("target"),
     )
-    return totals.select(value.alias("auc"), "n_pos", "n_neg")
+    n_pos, n_neg = rows.agg(F.count_if(F.col("target") == 1), F.count_if(F.col("target") == 0)).first()
+    area = None
+    if n_pos and n_neg:
+        area = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="target", numBins=0).evaluate(rows)
+    return df.sparkSession.createDataFrame([(area, n_pos, n_neg)], "auc double, n_pos bigint, n_neg bigint")

@@ -55,7 +55,9 @@ def score_in_units(
     holds finished buckets, each marked complete after its files; ``final/``
     is the published table.  Rerunning with the same ``job_dir`` resumes:
     finished steps are skipped and unfinished ones are redone in a fresh
-    attempt folder, so no row is lost or doubled.  ``stop_after`` ends the
+    attempt folder, so no row is lost or doubled.  The number of units is kept
+    with the staged rows; a restart uses that one, whatever it is given.
+    ``stop_after`` ends the
     run after that many newly scored units (used to rehearse a stop); the
     return value is then ``None``.
     """
@@ -64,8 +66,9 @@ def score_in_units(
         attempt = f"{staged}-attempts/{workspace.new_run_dir(spark, 'stage').rsplit('/', 1)[-1]}"
         unit = keyed_bucket("unit", units, "id")
         write_parquet(candidates.withColumn("unit", unit), attempt, partition_by=["unit"])
-        workspace.mark_complete(spark, staged, attempt)
-    staged_path = workspace.read_text(spark, f"{staged}/{workspace.DONE_MARKER}").strip()
+        workspace.mark_complete(spark, staged, f"{attempt}\n{units}")
+    staged_path, staged_units = workspace.read_text(spark, f"{staged}/{workspace.DONE_MARKER}").split("\n")
+    units = int(staged_units)
     done_now = 0
     for k in range(units):
         unit_dir = f"{job_dir}/units/unit={k}"

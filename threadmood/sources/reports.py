@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from threadmood.sources.tables import NULL_TOKEN
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -21,8 +23,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "lineSep": "\n",
-    # NULL is written as \N so that an empty string ("" in the file) stays empty.
-    "nullValue": "\\N",
+    "nullValue": NULL_TOKEN,
 }
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadmood.sources.tables import read_csv, read_json, read_parquet, write_parquet
+from threadmood.sources.tables import NULL_TOKEN, read_csv, read_json, read_parquet, write_parquet
 
 CORRUPT = "_corrupt_record"
 
@@ -93,7 +93,7 @@ def stage_table(
             F.col(CORRUPT).alias("record"), F.lit("malformed_or_bad_type").alias("reason")
         )
     elif fmt == "csv":
-        raw = read_csv(spark, source)
+        raw = read_csv(spark, source, null_value=NULL_TOKEN)
         good = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     elif fmt == "parquet":
         good, bad = _typed_from_parquet(read_parquet(spark, source), schema)

@@ -51,6 +51,11 @@ def read_json(
     return reader.json(path)
 
 
+#: Stands for NULL in CSV files: U+FDD0 is no character, so no text holds it,
+#: and an empty string ("" in the file) stays apart from NULL.
+NULL_TOKEN = "\ufdd0"
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | None = None, null_value: str | None = None
 ) -> DataFrame:

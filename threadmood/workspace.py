@@ -80,13 +80,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def mark_complete(spark: SparkSession, path: str, note: str = "") -> None:
-    """Publish ``path`` as finished by writing its marker file last."""
+    """Publish ``path`` as finished by giving it its marker file last.
+
+    The marker is written under another name and renamed, so a stop in between
+    never leaves a marker without its note.
+    """
     fs, jpath = _hadoop_path(spark, f"{path.rstrip('/')}/{DONE_MARKER}")
-    out = fs.create(jpath, True)
+    _, draft = _hadoop_path(spark, f"{path.rstrip('/')}/_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
     try:
         out.write(bytearray(note.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, jpath):
+        fs.delete(draft, False)  # another run has published this folder first
 
 
 def read_text(spark: SparkSession, path: str) -> str:
