@@ -31,8 +31,6 @@ FEW_TERMS = 4
 RANGE_ROWS = 5_000
 MAX_RANGES = 10_000
 
-_SEEDS = np.random.default_rng(11).integers(0, 2**63, SUBSETS, np.uint64) * np.uint64(2) + np.uint64(1)
-
 
 def terms(text: str | None) -> np.ndarray:
     """Hashes of the distinct lower-cased words."""
@@ -67,23 +65,26 @@ def lexicon(docs: DataFrame) -> Broadcast:
 def fingerprint(text: str | None, band: np.ndarray) -> bytes:
     """A density (one byte), then for this density and the next one a 16-bit hash per subset.
 
-    At density d a subset keeps a term with probability 2^-d.  A text takes
-    the density at which its subsets keep about one term each; taking two lets
-    texts of different length meet.  A subset that keeps nothing has hash 0.
+    At density d each of the disjoint subsets holds a random 2^-d of the
+    lexicon.  A text takes the density at which a subset keeps one of its terms
+    or fewer on average; taking two lets texts of different length meet.  A
+    subset that keeps nothing has hash 0.
     """
     found = terms(text)
     within = found[band[_term_ids(found)]]
     if len(within) >= FEW_TERMS:
         found = within
-    density = len(found).bit_length()
-    drawn = found[:, None] * _SEEDS
+    density = max(SUBSETS.bit_length() - 1, len(found).bit_length())
+    drawn = found * np.uint64(0x9E3779B97F4A7C15)
     drawn = (drawn ^ (drawn >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     parts = [bytes([density])]
     for d in (density, density + 1):
-        kept = drawn >> np.uint64(64 - d) == 0 if d else np.ones_like(drawn, bool)
+        subset = (drawn >> np.uint64(64 - d)).astype(np.int64)
+        kept = subset < SUBSETS
         # A sum of hashes is the same for every order of the terms, as a hash of the sorted terms is.
-        total = np.where(kept, drawn * np.uint64(0x9E3779B97F4A7C15), np.uint64(0)).sum(axis=0, dtype=np.uint64)
-        parts.append(np.where(kept.any(axis=0), total >> np.uint64(48) | np.uint64(1), np.uint64(0)).astype("<u2").tobytes())
+        total = np.zeros(SUBSETS, np.uint64)
+        np.add.at(total, subset[kept], found[kept] | np.uint64(1 << 48))
+        parts.append((total >> np.uint64(48)).astype("<u2").tobytes())
     return b"".join(parts)
 
 
