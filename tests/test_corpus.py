@@ -87,26 +87,17 @@ def test_filters_reach_the_scan(spark, small_dir):
 
 def test_hot_story_split_gives_the_same_pairs(spark, data_root):
     data_dir = f"{data_root}/odd"
-    comments = spark.read.parquet(f"{data_dir}/comments.parquet")
+    comments = corpus.project_comments(spark.read.parquet(f"{data_dir}/comments.parquet"))
     stories = spark.read.parquet(f"{data_dir}/submissions.parquet")
-    hot = corpus.hot_story_keys(comments, 0.01)
+    total, hot = corpus.hot_story_counts(comments, 0.01)
     assert hot, "the megathread should count as hot"
-    plain = corpus.attach_stories(comments, stories)
-    split = corpus.attach_stories_split_hot(comments, stories, share=0.01)
-    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    total, counts = corpus.hot_story_counts(comments, 0.01)
-    pieces = corpus.salt_counts(total, counts, 8)
-    assert all(2 <= n <= 8 for n in pieces.values())
-
-
-def test_checked_join_broadcasts_small_story_sides(spark, data_root):
-    data_dir = f"{data_root}/odd"
-    comments = spark.read.parquet(f"{data_dir}/comments.parquet")
-    stories = spark.read.parquet(f"{data_dir}/submissions.parquet")
-    plain = sorted(map(tuple, corpus.attach_stories(comments, stories).collect()), key=str)
-    assert corpus.story_side_fits_broadcast(stories)
-    assert sorted(map(tuple, corpus.attach_stories_checked(comments, stories).collect()), key=str) == plain
-    assert not corpus.story_side_fits_broadcast(stories, max_rows=10)
+    assert all(2 <= n <= 8 for n in corpus.salt_counts(total, hot, 8).values())
+    plain = sorted(map(tuple, corpus.with_stories(comments, stories).collect()), key=str)
+    for share in (0.01, None, 1.0):
+        split = corpus.with_stories_split_hot(comments, stories, share=share)
+        assert sorted(map(tuple, split.collect()), key=str) == plain
+    nothing = comments.limit(0)
+    assert corpus.with_stories_split_hot(nothing, stories).count() == 0
 
 
 def test_loose_flairs_map_to_their_state(spark):
@@ -142,7 +133,7 @@ def test_a_story_with_a_third_of_all_comments_is_spread(spark):
     spark.conf.set(keys[0], "-1")
     spark.conf.set(keys[1], "false")
     try:
-        salted = corpus.attach_stories_split_hot(comments, stories)
+        salted = corpus.with_stories_split_hot(corpus.project_comments(comments), stories)
         sizes = [r["count"] for r in salted.groupBy(F.spark_partition_id()).count().collect()]
         plain = corpus.attach_stories(comments, stories).count()
     finally:

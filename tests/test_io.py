@@ -92,11 +92,12 @@ def test_sql_text_functions_equal_dataframe_forms(spark, data_root):
     assert sorted(map(tuple, via_sql.collect()), key=str) == sorted(map(tuple, via_df.collect()), key=str)
 
 
-def test_shuffle_partitions_follow_input_size():
+def test_shuffle_partitions_follow_the_shuffled_size():
     from threadmood.session import shuffle_partitions_for
 
     assert shuffle_partitions_for(0) == 8
-    assert shuffle_partitions_for(100 * 1024**4) == 819_200
+    assert shuffle_partitions_for(1024**4) == 4096
+    assert shuffle_partitions_for(100 * 1024**4) == 20_000
 
 
 def test_units_read_only_their_partition(spark, scratch_dir):

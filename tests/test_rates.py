@@ -112,6 +112,12 @@ def test_grouping_sets_equal_single_reports(scored, regions, name, single):
     assert sorted(map(tuple, combined.collect()), key=str) == sorted(map(tuple, single(scored).collect()), key=str)
 
 
+def test_report_set_of_no_rows_has_an_overall_row(scored, regions):
+    combined = rates.all_rates(scored.limit(0), regions)
+    assert [tuple(r) for r in rates.report_from_all(combined, "rates_overall").collect()] == [(None, None)]
+    assert rates.report_from_all(combined, "rates_by_day").count() == 0
+
+
 def test_grouping_sets_state_report(scored, regions):
     combined = rates.report_from_all(rates.all_rates(scored, regions), "rates_by_state")
     assert sorted(map(tuple, combined.collect())) == sorted(map(tuple, rates.rates_by_state(scored, regions).collect()))

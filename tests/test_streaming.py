@@ -66,6 +66,20 @@ def test_first_crawl_dedup_across_batches(spark, small_dir, scratch_dir):
     assert again.count() == want.count()
 
 
+def test_a_late_first_crawl_replaces_a_later_one(spark, scratch_dir):
+    def crawl(comment, at):
+        return (comment, "t3_s", "t3_s", "ann", "f", "x", 5, at, 1, 0, 0, None, None, False)
+
+    incoming = _stage(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    out, ck = _stage(scratch_dir, "out"), _stage(scratch_dir, "ck")
+    for k, crawls in enumerate([[("a", 20), ("b", 20)], [("a", 10), ("b", 30)], [("a", 15), ("c", 40)]]):
+        rows = spark.createDataFrame([crawl(*c) for c in crawls], schemas.COMMENTS)
+        _deliver(rows, _stage(scratch_dir, f"staging{k}"), incoming, f"p{k}")
+        got = dedup.stream_dedup_comments(read_stream(spark, incoming, schemas.COMMENTS), out, ck)
+    assert {(r["id"], r["retrieved_on"]) for r in got.collect()} == {("a", 10), ("b", 20), ("c", 40)}
+
+
 def test_story_activity_counts_distinct_authors(spark, scratch_dir):
     rows = [
         ("a", "t3_s1", "t3_s1", "ann", "f", "x", 3600 * 10 + 5, 1, 1, 0, 0, None, None, False),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from threadmood.operators import corpus
 from threadmood.plans import scoring, training
 from threadmood.plans.features import training_pairs
 from threadmood.schemas import COMMENTS, SCORED_COLUMNS
@@ -80,6 +82,26 @@ def test_scoring_plan_has_no_python_or_cartesian(spark, bundle):
     assert scored.columns == SCORED_COLUMNS
 
 
+def test_scores_are_joined_without_the_text(spark, data_root, bundle):
+    comments = spark.read.parquet(f"{data_root}/odd/comments.parquet")
+    stories = spark.read.parquet(f"{data_root}/odd/submissions.parquet")
+    text_last = scoring.score(corpus.scoring_candidates(comments, stories), bundle.pipeline)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        scored = scoring.score_with_stories(comments, stories, bundle.pipeline)
+        rows = sorted(map(tuple, scored.collect()), key=str)
+        plan = scored._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        spark.conf.set(threshold, previous)
+    assert rows == sorted(map(tuple, text_last.collect()), key=str)
+    exchanges = [part for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", part.strip())]
+    assert exchanges and not any("body" in part for part in exchanges)
+
+
 def test_term_weights_follow_the_labels(spark, bundle):
     weights = {r["term"]: (r["pos_weight"], r["neg_weight"]) for r in training.term_weights(spark, bundle).collect()}
     assert weights["love"][0] > 0 > weights["love"][1]

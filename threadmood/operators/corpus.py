@@ -68,37 +68,29 @@ def attach_stories(
     extra = list(extra)
     story_extra = dict(story_extra or {})
     c = project_comments(comments, extra)
-    s = project_submissions(submissions, story_extra)
-    return c.join(s, c["link_id"] == s["sub_id"], "inner").select(
+    return with_stories(c, submissions, story_extra).select(
         "id", "body", "created_utc", "link_id", "author_flair_text", "cscore",
         "sub_id", "title", "sscore", *extra, *story_extra,
     )
 
 
-# Share of comment rows above which a story counts as hot; at most
-# 1 / HOT_STORY_SHARE stories can qualify, which bounds the hot list.
-HOT_STORY_SHARE = 0.01
+def with_stories(rows: DataFrame, submissions: DataFrame, story_extra: dict[str, str] | None = None) -> DataFrame:
+    """Add the story columns to rows whose ``link_id`` is a story key."""
+    s = project_submissions(submissions, story_extra)
+    return rows.join(s, rows["link_id"] == s["sub_id"], "inner")
 
 
-def hot_story_counts(comments: DataFrame, share: float = HOT_STORY_SHARE) -> tuple[int, dict[str, int]]:
-    """(total comment rows, {story key: rows}) for stories holding at least ``share`` of them.
+def hot_story_counts(rows: DataFrame, share: float) -> tuple[int, dict[str, int]]:
+    """(total rows, {story key: rows}) for stories holding at least ``share`` of the rows.
 
-    One aggregation over the story key (map-side combined, so a megathread
-    costs one row per task) and a row count; at most ``1 / share`` keys can
-    qualify, so the collected dict has a proven bound.
+    Takes rows whose ``link_id`` is a story key.  One aggregation over it
+    (map-side combined, so a megathread costs one row per task) and a row
+    count; at most ``1 / share`` keys can qualify, which bounds the dict.
     """
-    total = comments.count()
-    if total == 0:
-        return 0, {}
+    total = rows.count()
     floor = max(1, int(total * share))
-    counts = comments.groupBy(story_key("link_id").alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    hot = counts.filter((F.col("n") >= F.lit(floor)) & F.col("k").isNotNull()).limit(int(1 / share) + 1)
-    return total, {r["k"]: int(r["n"]) for r in hot.collect()}
-
-
-def hot_story_keys(comments: DataFrame, share: float = HOT_STORY_SHARE) -> list[str]:
-    """Story keys that hold at least ``share`` of all comment rows."""
-    return sorted(hot_story_counts(comments, share)[1])
+    counts = rows.where("link_id is not null").groupBy("link_id").agg(F.count(F.lit(1)).alias("n"))
+    return total, {r["link_id"]: r["n"] for r in counts.where(F.col("n") >= floor).collect()} if total else {}
 
 
 def salt_counts(total: int, hot: dict[str, int], partitions: int) -> dict[str, int]:
@@ -107,69 +99,37 @@ def salt_counts(total: int, hot: dict[str, int], partitions: int) -> dict[str, i
     return {k: int(max(2, min(partitions, -(-n // per_piece)))) for k, n in hot.items()}
 
 
-def attach_stories_split_hot(
-    comments: DataFrame, submissions: DataFrame, extra: Iterable[str] = (), share: float = HOT_STORY_SHARE
+def with_stories_split_hot(
+    rows: DataFrame, submissions: DataFrame, share: float | None = None, counted: DataFrame | None = None
 ) -> DataFrame:
-    """``attach_stories`` with hot stories salted so they spread over many tasks.
-
-    Each comment of a hot story (a megathread) gets a salt -- a hash of the
-    comment row, modulo that story's piece count -- and each hot story row
-    is repeated once per salt; everything else has salt 0.  The join on
-    (story key, salt) then sends a hot story's comments to many partitions
-    in one scan and one shuffle.  Piece counts follow the stories' row
-    counts.  Same rows as ``attach_stories``.
+    """``with_stories`` with hot stories salted so they spread over many tasks.
+
+    A story is hot when it holds ``share`` of the rows (default: half of an
+    average shuffle partition).  Each of its rows gets a salt -- a hash of the
+    row, modulo that story's piece count -- and the story itself is repeated
+    once per salt; everything else has salt 0.  The join on (story key, salt)
+    then sends a hot story's rows to many partitions in one shuffle.  Rows are
+    counted in ``counted`` where a cheaper table with the same threads is at hand.
     """
-    total, hot = hot_story_counts(comments, share)
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total, hot = hot_story_counts(rows if counted is None else counted, share or 0.5 / partitions)
     if not hot:
-        return attach_stories(comments, submissions, extra)
-    spark = comments.sparkSession
-    pieces = salt_counts(total, hot, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    pieces_map = F.create_map(*[x for k, n in sorted(pieces.items()) for x in (F.lit(k), F.lit(n))])
-    extra = list(extra)
-    c = project_comments(comments, extra)
-    n_c = pieces_map[F.col("link_id")]
-    c = c.withColumn("_tm_salt", F.when(n_c.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("id", "created_utc", "body"), n_c)))
-    s = project_submissions(submissions)
-    n_s = pieces_map[F.col("sub_id")]
-    s = s.withColumn(
-        "_tm_salt", F.explode(F.when(n_s.isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), n_s - 1)))
+        return with_stories(rows, submissions)
+    # At most two stories per shuffle partition are hot, so this table is small.
+    pieces = F.broadcast(
+        spark.createDataFrame(sorted(salt_counts(total, hot, partitions).items()), "_tm_story string, _tm_pieces int")
     )
-    joined = c.join(s, (c["link_id"] == s["sub_id"]) & (c["_tm_salt"] == s["_tm_salt"]), "inner")
-    return joined.select(
-        "id", "body", "created_utc", "link_id", "author_flair_text", "cscore", "sub_id", "title", "sscore", *extra
+    n = F.coalesce("_tm_pieces", F.lit(1))
+    keep = rows.columns
+    salted = rows.join(pieces, F.col("link_id") == F.col("_tm_story"), "left").select(
+        *keep, F.pmod(F.xxhash64(*keep), n).cast("int").alias("_tm_salt")
     )
-
-
-# Largest story side broadcast whole: a row count and exact byte size both
-# checked, over at most BROADCAST_MAX_ROWS + 1 rows, before the join.
-BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-
-
-def story_side_fits_broadcast(
-    submissions: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
-) -> bool:
-    """Whether the projected story side is proven small enough to broadcast.
-
-    One job over at most ``max_rows + 1`` story rows counts them and sums
-    their UTF-8 bytes (key, title and an allowance for the score).
-    """
-    stories = project_submissions(submissions).limit(max_rows + 1)
-    size = F.coalesce(F.octet_length("sub_id"), F.lit(0)) + F.coalesce(F.octet_length("title"), F.lit(0)) + F.lit(16)
-    row = stories.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).first()
-    return row["n"] <= max_rows and (row["bytes"] or 0) <= max_bytes
-
-
-def attach_stories_checked(comments: DataFrame, submissions: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
-    """``attach_stories`` with an explicit strategy for big, skewed inputs.
-
-    A story side of checked, bounded size is broadcast, so no shuffle (and
-    no skew) arises at all; beyond the bound hot stories are salted
-    (``attach_stories_split_hot``).  Same rows as ``attach_stories``.
-    """
-    if story_side_fits_broadcast(submissions):
-        return attach_stories(comments, F.broadcast(submissions), extra)
-    return attach_stories_split_hot(comments, submissions, extra)
+    s = project_submissions(submissions).join(pieces, F.col("sub_id") == F.col("_tm_story"), "left").select(
+        "sub_id", "title", "sscore", F.explode(F.sequence(F.lit(0), n - 1)).alias("_tm_part")
+    )
+    joined = salted.join(s, (F.col("link_id") == F.col("sub_id")) & (F.col("_tm_salt") == F.col("_tm_part")), "inner")
+    return joined.drop("_tm_salt", "_tm_part")
 
 
 def drop_sarcasm(df: DataFrame, col: str = "body") -> DataFrame:
@@ -187,17 +147,9 @@ def accepted_for_scoring(df: DataFrame, col: str = "body") -> DataFrame:
     return drop_quotes(drop_sarcasm(df, col), col)
 
 
-def scoring_candidates(
-    comments: DataFrame, submissions: DataFrame, extra: Iterable[str] = (), checked: bool = False
-) -> DataFrame:
-    """Story pairs that scoring accepts (both filters see the raw body).
-
-    ``checked`` picks the join strategy explicitly (``attach_stories_checked``);
-    it runs small actions up front, so streams leave it off and rely on the
-    planner.
-    """
-    join = attach_stories_checked if checked else attach_stories
-    return accepted_for_scoring(join(comments, submissions, extra))
+def scoring_candidates(comments: DataFrame, submissions: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+    """Story pairs that scoring accepts (both filters see the raw body)."""
+    return accepted_for_scoring(attach_stories(comments, submissions, extra))
 
 
 def attach_labels(comments: DataFrame, labels: DataFrame, label_col: str = "labeldjt") -> DataFrame:

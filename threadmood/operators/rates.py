@@ -245,10 +245,15 @@ def all_rates(scored: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def report_from_all(all_reports: DataFrame, name: str) -> DataFrame:
-    """One report out of ``all_rates``, with its own columns."""
+    """One report out of ``all_rates``, with its own columns.
+
+    The overall report always has one row; without scored rows its rates are NULL.
+    """
     key = REPORT_KEYS[name]
     rows = all_reports.filter(F.col("report") == name)
-    return rows.select(*([key] if key else []), *RATE_COLUMNS)
+    if key is None:
+        return rows.agg(*[F.first(c).alias(c) for c in RATE_COLUMNS])
+    return rows.select(key, *RATE_COLUMNS)
 
 
 # Oracle SQL (DuckDB) of the reports over a ``scored`` relation.

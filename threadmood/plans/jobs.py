@@ -194,16 +194,13 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
-def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    comments = _comments(spark, data_dir, spread=True)
-    return corpus.scoring_candidates(comments, read_table(spark, data_dir, "submissions"), checked=True)
-
-
 def score_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every candidate comment with the saved classifiers; writes and returns the scored table."""
     bundle = training.models_for(spark, data_dir)
     out_dir = _out(spark, "score_comments", out_dir)
-    return scoring.checkpoint_scored(scoring.score(_candidates(spark, data_dir), bundle.pipeline), out_dir)
+    comments = _comments(spark, data_dir, spread=True)
+    scored = scoring.score_with_stories(comments, read_table(spark, data_dir, "submissions"), bundle.pipeline)
+    return scoring.checkpoint_scored(scored, out_dir)
 
 
 def score_comments_in_units(
@@ -212,15 +209,18 @@ def score_comments_in_units(
     """Score every candidate with the saved classifiers in durable, restartable units.
 
     Calling it again with the same ``job_dir`` after a stop resumes where the
-    stopped run left off; the result equals ``score_comments``.
+    stopped run left off; the result equals ``score_comments``.  Comments are
+    staged once; each unit scores its share and then attaches the stories.
     """
     bundle = training.models_for(spark, data_dir)
     job_dir = _out(spark, "score_in_units", job_dir)
+    stories = read_table(spark, data_dir, "submissions")
 
     def scorer(rows: DataFrame) -> DataFrame:
-        return scoring.score(rows, bundle.pipeline)
+        return scoring.score_with_stories(rows, stories, bundle.pipeline)
 
-    return scoring.score_in_units(spark, _candidates(spark, data_dir), scorer, job_dir, units=units)
+    needed = _comments(spark, data_dir).select("id", "body", "created_utc", "link_id", "author_flair_text", "score")
+    return scoring.score_in_units(spark, corpus.accepted_for_scoring(needed), scorer, job_dir, units=units)
 
 
 def score_sample(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 0, out_dir: str | None = None) -> DataFrame:
@@ -228,7 +228,7 @@ def score_sample(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed
     bundle = training.models_for(spark, data_dir)
     comments = _comments(spark, data_dir, spread=True)
     stories = read_table(spark, data_dir, "submissions")
-    pairs = corpus.attach_stories_checked(comments, stories, extra=["retrieved_on"])
+    pairs = corpus.attach_stories(comments, stories, extra=["retrieved_on"])
     sampled = sample_rows(pairs, fraction, seed, key=["id", "retrieved_on", "sub_id", "sscore", "title"])
     out_dir = _out(spark, "score_sample", out_dir)
     scored = scoring.score(corpus.accepted_for_scoring(sampled), bundle.pipeline)

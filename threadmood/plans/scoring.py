@@ -5,7 +5,7 @@ then both classifiers, all JVM-side) and keeps only report columns: text,
 vectors and probabilities never reach the scored table.  Reports then read
 that table instead of re-running inference.
 
-``score_in_units`` makes long scoring runs restartable: candidates are staged
+``score_in_units`` makes long scoring runs restartable: rows are staged
 once, bucketed by a hash of the comment id; each bucket is scored into its
 own folder and marked complete, so a restarted run skips finished buckets,
 and the final table is published only after every bucket is done.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from threadmood import workspace
 from threadmood.functions.columns import keyed_bucket
 from threadmood.functions.text import with_token_bag
+from threadmood.operators.corpus import accepted_for_scoring, project_comments, story_key, with_stories_split_hot
 from threadmood.schemas import SCORED, SCORED_COLUMNS
 from threadmood.sources.tables import read_parquet, write_parquet
 
@@ -33,6 +34,25 @@ def score(candidates: DataFrame, model: PipelineModel, keep: list[str] | None =
     return model.transform(bagged).select(*keep)
 
 
+#: What is left of a comment once it is scored: everything but its text.
+_NARROW_COLUMNS = ["id", "created_utc", "link_id", "author_flair_text", "cscore", "pos", "neg"]
+
+
+def score_comments(comments: DataFrame, model: PipelineModel) -> DataFrame:
+    """Score the comments that scoring accepts; their text is dropped, ``link_id`` is the story key.
+
+    Predictions need only the text, so they come before the story join, which
+    then shuffles narrow rows.
+    """
+    return score(accepted_for_scoring(project_comments(comments)), model, _NARROW_COLUMNS)
+
+
+def score_with_stories(comments: DataFrame, submissions: DataFrame, model: PipelineModel) -> DataFrame:
+    """Scored rows of every accepted comment that has a story; hot threads are spread over many tasks."""
+    keys = comments.select(story_key("link_id").alias("link_id"))
+    return with_stories_split_hot(score_comments(comments, model), submissions, counted=keys).select(*SCORED_COLUMNS)
+
+
 def checkpoint_scored(scored: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the scored rows to ``path`` and return them read back from there."""
     spark = scored.sparkSession

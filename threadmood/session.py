@@ -2,7 +2,7 @@
 
 The jobs run on any session; this helper only applies the settings that
 matter when the inputs are large: adaptive execution with skew splitting and
-partition coalescing, shuffle partitions sized from the input volume, the
+partition coalescing, shuffle partitions sized from the shuffled volume, the
 RocksDB state store for streams, and a shared checkpoint folder for durable
 state.
 """
@@ -11,24 +11,30 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+#: Every map task writes a block for every shuffle partition, so more of them cost more than they help.
+MAX_SHUFFLE_PARTITIONS = 20_000
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 8) -> int:
-    """Initial shuffle partitions so each holds about ``target_bytes`` of input.
+def shuffle_partitions_for(shuffled_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 8) -> int:
+    """Initial shuffle partitions so each holds about ``target_bytes``, within bounds.
 
     AQE coalesces them after each map stage, so erring high is cheap.
     """
-    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+    return min(MAX_SHUFFLE_PARTITIONS, max(minimum, -(-int(shuffled_bytes) // int(target_bytes))))
 
 
 def build_session(
     app_name: str = "threadmood",
     checkpoint_dir: str | None = None,
-    input_bytes: int | None = None,
+    shuffled_bytes: int | None = None,
     master: str | None = None,
 ) -> SparkSession:
-    """Create (or get) a session with the settings above."""
+    """Create (or get) a session with the settings above.
+
+    ``shuffled_bytes`` is what the largest join or aggregation moves; the jobs
+    drop comment text before they shuffle, so it is far less than the input.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -42,8 +48,8 @@ def build_session(
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
     )
-    if input_bytes:
-        parts = shuffle_partitions_for(input_bytes)
+    if shuffled_bytes:
+        parts = shuffle_partitions_for(shuffled_bytes)
         builder = builder.config("spark.sql.shuffle.partitions", str(parts)).config(
             "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(parts)
         )

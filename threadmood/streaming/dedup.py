@@ -1,20 +1,20 @@
-"""Pass each comment on once from a stream of repeats and re-crawls.
+"""Keep the first crawl of every comment from a stream of repeats and re-crawls.
 
-The first crawl of a comment is its row with the smallest ``retrieved_on``;
-crawls arrive in ``retrieved_on`` order, but one micro-batch may hold
-several crawls of an id, and Spark's ``dropDuplicates`` keeps whichever of
-them it meets first.  So each micro-batch goes through ``FirstCrawlSink``:
+The first crawl of a comment is its row with the smallest ``retrieved_on``.
+Crawls mostly arrive in that order, but one may come late, and one micro-batch
+may hold several crawls of an id.  So each micro-batch goes through
+``FirstCrawlSink``:
 
 1. the batch is reduced to its earliest crawl per id (an aggregation with
    map-side combining, all in the JVM);
-2. ids already passed on by earlier batches are removed with a left-anti
-   join against the id column of the sink's own finished output;
+2. rows no earlier than one already passed on are removed with a left-anti
+   join against the ids and crawl times of the sink's own finished output;
 3. the rows are written to a folder for that batch id, marked complete last.
 
-A batch replayed after a restart finds its folder complete and is skipped;
-a batch stopped half-way left no marker and is redone in a fresh attempt
-folder.  So every id is passed on exactly once.  Step 2 reads only the
-``id`` column, and the join broadcasts the batch side when it is small.
+``read`` gives the earliest crawl passed on per id, so a late first crawl
+replaces the one that came before it.  A batch replayed after a restart finds
+its folder complete and is skipped; a batch stopped half-way left no marker and
+is redone in a fresh attempt folder.
 """
 
 from __future__ import annotations
@@ -28,11 +28,11 @@ from threadmood.schemas import COMMENTS
 from threadmood.sources.tables import write_parquet
 from threadmood.streaming.io import run_to_end, start_stream
 
-_IDS = T.StructType([T.StructField("id", T.StringType())])
+_CRAWLS = T.StructType([T.StructField("id", T.StringType()), T.StructField("retrieved_on", T.LongType())])
 
 
 class FirstCrawlSink:
-    """``foreachBatch`` sink that appends each comment id once, as its first crawl."""
+    """``foreachBatch`` sink that appends a comment's crawl if none as early came before."""
 
     def __init__(self, path: str, schema: T.StructType = COMMENTS):
         self.path = path.rstrip("/")
@@ -56,17 +56,19 @@ class FirstCrawlSink:
         firsts = earliest_versions(batch.select(*[f.name for f in self.schema.fields]))
         earlier = [p for b, p in self.finished(spark) if b < batch_id]
         if earlier:
-            seen = spark.read.schema(_IDS).parquet(*earlier)
-            firsts = firsts.join(seen, "id", "left_anti")
+            seen = spark.read.schema(_CRAWLS).parquet(*earlier)
+            known = (firsts["id"] == seen["id"]) & (seen["retrieved_on"] <= firsts["retrieved_on"])
+            firsts = firsts.join(seen, known, "left_anti")
         attempt = f"{folder}-attempts/{workspace.new_run_dir(spark, 'batch').rsplit('/', 1)[-1]}"
         write_parquet(firsts, attempt)
         workspace.mark_complete(spark, folder, attempt)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The first crawl of every comment so far."""
         paths = [p for _, p in self.finished(spark)]
         if not paths:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
+        return earliest_versions(spark.read.schema(self.schema).parquet(*paths))
 
 
 def stream_dedup_comments(comment_stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:

@@ -39,11 +39,13 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return fs_path
 
 
+#: Files in one micro-batch, so that a backlog is worked off in bounded steps.
+MAX_FILES_PER_TRIGGER = 1_000
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files under ``path`` as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES_PER_TRIGGER)
     return reader.parquet(stream_source_path(spark, path))
 
 

@@ -2,8 +2,8 @@
 
 The saved ``PipelineModel`` is loaded once on the driver; its vocabulary
 and coefficients become part of the streaming plan.  Each comment batch is
-joined to the static story table, filtered as batch scoring filters, and
-scored; the Parquet file sink commits batches exactly once.
+filtered as batch scoring filters, scored, and without its text joined to the
+static story table; the Parquet file sink commits batches exactly once.
 """
 
 from __future__ import annotations
@@ -11,24 +11,15 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from threadmood.operators.corpus import scoring_candidates
-from threadmood.plans.scoring import score
-from threadmood.schemas import SCORED
+from threadmood.operators.corpus import with_stories
+from threadmood.plans.scoring import score_comments
+from threadmood.schemas import SCORED, SCORED_COLUMNS
 from threadmood.streaming.io import run_to_end, start_stream
 
 
-def scored_stream(
-    comment_stream: DataFrame, submissions: DataFrame, model: PipelineModel, spread: int | None = None
-) -> DataFrame:
-    """Streaming scored rows with the columns of the batch scored table.
-
-    Scoring is the CPU-heavy part, so candidates are spread round-robin over
-    ``spread`` partitions (default: the cluster's cores) first; otherwise a
-    micro-batch made of few files would score on few cores.
-    """
-    spark = comment_stream.sparkSession
-    parts = spread or spark.sparkContext.defaultParallelism
-    return score(scoring_candidates(comment_stream, submissions).repartition(parts), model)
+def scored_stream(comment_stream: DataFrame, submissions: DataFrame, model: PipelineModel) -> DataFrame:
+    """Streaming scored rows with the columns of the batch scored table."""
+    return with_stories(score_comments(comment_stream, model), submissions).select(*SCORED_COLUMNS)
 
 
 def stream_score_comments(
