@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from threadmood.llm import decontamination, hosts, imatch, mixing, personal, repeats, sharding, simhash, toxicity
+from threadmood.llm import decontamination, hosts, imatch, language, mixing, personal, repeats, sharding, simhash, toxicity
 
 
 def test_mix_meets_targets_and_keeps_columns(spark, documents):
@@ -133,3 +133,45 @@ def test_plain_personal_data_matches_the_patterns():
 def test_size_counts_ascii_white_space_only(spark):
     df = spark.createDataFrame([("a b\x0bc d",), (None,)], "t string")
     assert [r[0] for r in df.select(mixing.word_count(F.col("t"))).collect()] == [3, 0]
+
+
+def test_page_language_follows_text_and_neighbours(spark):
+    # Made-up languages with letters of their own.
+    def say(letters, n, seed):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+
+    kinds = {"aa": "abcde", "bb": "vwxyz"}
+    docs = [(say(letters, 80, i), lang) for lang, letters in kinds.items() for i in range(20)] + [(None, "aa"), ("abc", None)]
+    pages = [
+        (i, f"http://{lang}{i % 4}.org/{i}", f"<html lang='{lang}'><script>zzz</script><p>{say(kinds[lang], 30, i + 99)}</p>")
+        for i, lang in enumerate(["aa", "bb"] * 20)
+    ]
+    pages += [(100, "http://bb1.org/empty", "<html>"), (101, None, None), (101, None, None)]
+    read = spark.createDataFrame(pages, "page_id long, url string, html string")
+    known = spark.createDataFrame(docs, "text string, lang string")
+    found = language.identify(read, known).collect()
+    assert len(found) == len(pages)
+    got = {r["page_id"]: r["lang"] for r in found}
+    assert all(got[i] == ("aa", "bb")[i % 2] for i in range(40))
+    assert got[100] == "bb"  # only its host speaks for it
+    assert {r["lang"] for r in language.identify(read, known.limit(0)).collect()} == {None}
+    assert language.identify(read.limit(0), known).count() == 0
+
+
+def test_random_field_adds_unusual_forms_and_keeps_plain_ones(spark):
+    # All numbers and addresses are made up for the test.
+    rng = random.Random(4)
+
+    def phone():
+        return f"+1 {rng.randint(200, 999)} {rng.randint(200, 999)} {rng.randint(1000, 9999)}"
+
+    rows = [(i, f"please call {phone()} before {rng.randint(1, 12)} o'clock, room {rng.randint(1, 900)}") for i in range(300)]
+    rows += [(1000, "please call 1.415.555.2671 before noon"), (1001, "mail ann@mail.example now"), (1002, None), (1003, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in personal.personal_data(docs).collect()}
+    assert len(found) == len(rows)
+    assert all(found[i]["plain"].startswith("phone:12:") for i in range(300))
+    assert all(set(filter(None, r["plain"].split(","))) <= set(r["spans"].split(",")) for r in found.values())
+    assert found[1000]["plain"] == "" and found[1000]["spans"] == "phone:12:26"
+    assert found[1001]["plain"] == "email:5:21" and found[1002]["spans"] == found[1003]["spans"] == ""

@@ -67,7 +67,7 @@ def _shares(scores: Column) -> Column:
 
 def _counted(pages: DataFrame, keys: Sequence[str], width: int, name: str) -> DataFrame:
     """Pages per language (an array) in each group of ``keys``, by what their texts say."""
-    sums = F.array(*[F.sum(F.col("text_share")[i]) for i in range(width)])
+    sums = F.array(*[F.coalesce(F.sum(F.col("text_share")[i]), F.lit(0.0)) for i in range(width)])
     return pages.groupBy(*keys).agg(sums.alias(name))
 
 
