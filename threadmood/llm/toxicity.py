@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from threadmood.llm.common import WORD_PATTERN, spread_hash, stored, table
 
@@ -29,6 +30,8 @@ THRESHOLD = 0.3
 MAX_LABELLED = 12_000
 #: Word scores that a task remembers.
 CACHED_WORDS = 1_000_000
+#: Seed of Spark's xxhash64.
+SEED = 42
 
 
 def _marked(word: Column) -> Column:
@@ -39,7 +42,8 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
     """Per character n-gram, in how many toxic and ordinary (text, word) pairs it ends.
 
     Takes (text, toxic).  Counts are summed per word first, so the n-grams of a
-    frequent word are made once.
+    frequent word are made once.  The n-gram, its context (all but the last
+    character) and its suffix (all but the first) are given by their hashes.
     """
     words = (
         labelled.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), F.lit(0)))).alias("word"))
@@ -63,59 +67,70 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
         .groupBy("gram")
         .agg(F.sum("toxic").alias("toxic"), (F.sum("n") - F.sum("toxic")).alias("ordinary"))
         .where("toxic + ordinary > 2")
+        .select(
+            F.length("gram").alias("size"),
+            F.xxhash64("gram").alias("gram"),
+            F.xxhash64(F.expr("left(gram, length(gram) - 1)")).alias("context"),
+            F.xxhash64(F.expr("substring(gram, 2)")).alias("suffix"),
+            F.col("toxic").cast("int"),
+            F.col("ordinary").cast("int"),
+        )
     )
 
 
-def fit_ratios(grams: pd.DataFrame) -> tuple[dict[str, float], dict[str, float]]:
+Model = tuple[dict[int, float], dict[int, float]]
+
+
+def fit_ratios(grams: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
     """Log-likelihood ratios of known n-grams, and of backing off from their contexts.
 
-    ``grams`` has gram, toxic and ordinary; its size is bounded by the number
-    of labelled documents used.
+    Takes the rows of ``gram_counts``, whose number is bounded by that of the
+    labelled documents used; both results are indexed by hash.
     """
-    by_length = {k: g.set_index("gram")[["toxic", "ordinary"]].astype(float) for k, g in grams.groupby(grams["gram"].str.len())}
-    del grams
+    by_size = {k: g.set_index("gram") for k, g in grams.groupby("size")}
     shorter = pd.DataFrame(columns=["toxic", "ordinary"], dtype=float)
-    ratios: dict[str, float] = {}
-    backoffs: dict[str, float] = {}
+    ratios, backoffs = [pd.Series(dtype=float)], [pd.Series(dtype=float)]
     for k in range(1, ORDER + 1):
-        own = by_length.pop(k, None)
+        own = by_size.pop(k, None)
         if own is None:
             break
+        counts = own[["toxic", "ordinary"]].astype(float)
         if k <= OWN_CONTEXT:
-            longer = by_length.get(k + 1)
-            left = longer.index.str[1:].value_counts() if longer is not None else pd.Series(dtype=float)
-            shared = left.reindex(own.index).fillna(0.0)
-            counts = pd.DataFrame({"toxic": shared, "ordinary": shared})
-        else:
-            counts = own
-        context = counts.index.str[:-1]
+            longer = by_size.get(k + 1)
+            left = longer["suffix"].value_counts() if longer is not None else pd.Series(dtype=float)
+            counts["toxic"] = counts["ordinary"] = left.reindex(own.index).fillna(0.0)
+        context = own["context"]
         totals = counts.groupby(context).transform("sum")
         kinds = (counts > 0).groupby(context).transform("sum")
         spare = (DISCOUNT * kinds / totals.where(totals > 0)).fillna(1.0)
-        below = shorter.reindex(counts.index.str[1:]).fillna(1e-3) if k > 1 else counts * 0 + 1 / 256
+        below = shorter.reindex(own["suffix"]).fillna(1e-3) if k > 1 else counts * 0 + 1 / 256
         below.index = counts.index
         shorter = ((counts - DISCOUNT).clip(lower=0) / totals.where(totals > 0)).fillna(0.0) + spare * below
         if k > OWN_CONTEXT:
-            ratio = np.log(shorter["toxic"] / shorter["ordinary"])
-            ratios.update(zip(ratio.index, ratio.tolist(), strict=True))
-            back = np.log(spare["toxic"] / spare["ordinary"])
-            backoffs.update(zip(context, back.tolist(), strict=True))
-    return ratios, backoffs
+            ratios.append(np.log(shorter["toxic"] / shorter["ordinary"]))
+            back = np.log(spare["toxic"] / spare["ordinary"]).set_axis(context)
+            backoffs.append(back[~back.index.duplicated()])
+    return pd.concat(ratios[1:] or ratios), pd.concat(backoffs[1:] or backoffs)
+
+
+def by_hash(values: pd.Series) -> dict[int, float]:
+    """The series as a dictionary from unsigned hashes."""
+    return dict(zip(values.index.to_numpy(np.int64).view(np.uint64).tolist(), values.tolist(), strict=True))
 
 
-def word_ratio(word: str, ratios: dict[str, float], backoffs: dict[str, float]) -> float:
+def word_ratio(word: str, ratios: dict[int, float], backoffs: dict[int, float]) -> float:
     marked, total = f"\x02{word}\x03", 0.0
     for end in range(OWN_CONTEXT + 1, len(marked) + 1):
         for start in range(max(0, end - ORDER), end - OWN_CONTEXT):
-            known = ratios.get(marked[start:end])
+            known = ratios.get(xxh64_intdigest(marked[start:end].encode(), SEED))
             if known is not None:
                 total += known
                 break
-            total += backoffs.get(marked[start : end - 1], 0.0)
+            total += backoffs.get(xxh64_intdigest(marked[start : end - 1].encode(), SEED), 0.0)
     return total
 
 
-def worst_stretch(text: str | None, known: dict[str, float], model: tuple[dict, dict]) -> float:
+def worst_stretch(text: str | None, known: dict[bytes, float], model: Model) -> float:
     """Highest mean ratio over the text's stretches of STRETCH words; 0 without words."""
     scores = []
     # bytes.split() cuts at the same ASCII white space as WORD_PATTERN.
@@ -136,9 +151,10 @@ def evidence(model) -> Column:
 
     @F.pandas_udf("double")
     def worst(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, float] = {}
+        known: dict[bytes, float] = {}
+        ratios, backoffs = map(by_hash, model.value)
         for batch in texts:
-            yield batch.map(lambda text: worst_stretch(text, known, model.value))
+            yield batch.map(lambda text: worst_stretch(text, known, (ratios, backoffs)))
 
     return worst
 
@@ -175,7 +191,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
         usable.where(draw < F.lit(min(1.0, share) * 2.0**63)).withColumn("fits", draw % 4 != 0), "toxicity-labels"
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most max_labelled rows
-    model = fit_ratios(gram_counts(labelled.where("fits").select("text", "toxic")).toPandas())
+    model = fit_ratios(gram_counts(labelled.where("fits").select("text", "toxic")).toArrow().to_pandas())
     worst = evidence(spark.sparkContext.broadcast(model))
     seen = labelled.where("not fits").select("toxic", worst("text").alias("evidence")).toPandas()
     if seen["toxic"].nunique() < 2:
