@@ -102,7 +102,7 @@ def shard(docs: DataFrame, shards: int = 24, rounds: int = 4, carry: Sequence[st
     free = [max(0, q - has) for q, has in zip(quotas, load, strict=True)]
     ends = [sum(free[: s + 1]) / max(1, sum(free)) for s in range(shards)]
     filler = F.size(F.filter(F.array(*[F.lit(e) for e in ends[:-1]]), lambda end: end <= _unit("place", F.lit("fill"))))
-    kept = [c for c in carry or docs.columns if c.lower() not in ("shard", "slot")]
+    kept = [F.col("`" + c.replace("`", "``") + "`") for c in carry or docs.columns if c.lower() not in ("shard", "slot")]
     placed = (
         _described(docs.select("doc_id", "text", F.struct(*kept).alias("row")))
         .drop("doc_id", "text")
