@@ -69,6 +69,13 @@ def test_benchmark_passages_are_found_despite_small_edits(spark, prose):
     assert {r["doc_id"] for r in decontamination.drop_contaminated(docs, bench).collect()} == {0, 3, 4}
 
 
+def test_short_benchmark_texts_are_found_despite_edits():
+    item = "which river runs by the old mill?!"
+    edited = item[:11] + "#" + item[12:22] + "#" + item[23:]
+    found = decontamination.PassageIndex([item]).search("so then: " + edited + " and so on")
+    assert [(r["item"], r["edits"]) for r in found] == [(0, 2)]
+
+
 def test_repeats_match_brute_force(spark, prose):
     shared, rng = prose(90, 1), random.Random(2)
     texts = [None, "", "x" * 399, "y" * 400, "y" * 400, "ab" * 600]

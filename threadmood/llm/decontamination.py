@@ -81,6 +81,8 @@ class PassageIndex:
         self.keys = flat[order]
         self.items = np.concatenate(items or [np.empty(0, int)])[order]
         self.places = np.concatenate(places or [np.empty(0, int)])[order]
+        #: Shared q-grams that a leak of each text needs; longer texts may need fewer, as more edits are allowed.
+        self.bounds = np.array([_needed(min(WINDOW, len(data)))[1] for data in self.texts], int)
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[_slots(self.keys)] = True
 
@@ -116,13 +118,11 @@ class PassageIndex:
         groups, items, spots, places = groups[order], items[order], spots[order], places[order]
         cuts = np.concatenate(([0], np.flatnonzero((np.diff(items) != 0) | (np.diff(groups) != 0)) + 1, [len(items)]))
         best: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
-        for k in np.flatnonzero(np.diff(cuts) >= _needed(SHORTEST)[1]):
+        for k in np.flatnonzero(np.diff(cuts) >= self.bounds[items[cuts[:-1]]]):
             a, b = int(cuts[k]), int(cuts[k + 1])
             i = int(items[a])
             window = min(WINDOW, len(self.texts[i]))
             edits, bound = _needed(window)
-            if b - a < bound:
-                continue
             dense = np.flatnonzero(spots[a + bound - 1 : b] - spots[a : b - bound + 1] <= window - Q + edits)
             if not len(dense):
                 continue
