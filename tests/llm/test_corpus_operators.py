@@ -116,6 +116,14 @@ def test_next_document_across_ranges(spark, monkeypatch):
     assert found == {f"t{i}": f"t{(i + 1) % 50}" for i in range(50)}
 
 
+def test_next_document_of_large_ids(spark, monkeypatch):
+    monkeypatch.setattr(imatch, "RANGE_ROWS", 7)
+    ids = sorted(i * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for i in range(1, 51))
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string").repartition(6)
+    found = {r["doc_id"]: r["next_text"] for r in imatch.with_next(docs, ["text"]).collect()}
+    assert found == {a: str(b) for a, b in zip(ids, ids[1:] + ids[:1], strict=True)}
+
+
 def test_rules_and_link_trust(spark):
     pages = [
         (1, "http://A.org/x", None), (2, "https://a.example.org/es/1", ""), (3, "http://b.com/de/", '<a href="http://c.net/">'),

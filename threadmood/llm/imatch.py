@@ -113,8 +113,15 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     docs = docs.withColumn("at", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))))
     ranges = min(MAX_RANGES, docs.count() // RANGE_ROWS)
     cuts = docs.approxQuantile("at", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
-    lowest = docs.agg(F.min("at")).first()[0] or 0
-    starts = docs.sparkSession.sparkContext.broadcast(np.unique(np.array([lowest, *cuts], np.int64)))
+    bounds = np.unique(np.array([min(int(c), 2**63 - 1) for c in cuts], np.int64))
+
+    @F.pandas_udf("int")
+    def rough(at: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, at, "right"))
+
+    # The cuts are doubles, which large ids do not survive: each range starts at its first real id.
+    firsts = docs.select("at", rough("at").alias("part")).groupBy("part").agg(F.min("at").alias("at")).collect()
+    starts = docs.sparkSession.sparkContext.broadcast(np.sort(np.array([r["at"] for r in firsts] or [0], np.int64)))
 
     @F.pandas_udf("array<struct<part:int,closes:boolean>>")
     def places(at: pd.Series) -> pd.Series:
