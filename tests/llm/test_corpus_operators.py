@@ -37,6 +37,16 @@ def test_copies_share_a_shard_where_it_has_room(spark):
     assert homes.where("n > 1").count() <= 1
 
 
+def test_pairs_stay_whole_beside_a_huge_text(spark):
+    texts = ["huge"] * 1600 + [f"pair {i // 2}" for i in range(2880)] + [f"single {i}" for i in range(320)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for rounds in (4, 0):
+        rows = sharding.shard(docs, shards=12, rounds=rounds).select("text", "shard").collect()
+        assert len({r["shard"] for r in rows if r["text"] == "huge"}) <= 5
+        assert len({(r["text"], r["shard"]) for r in rows if r["text"].startswith("pair")}) == 1440
+        assert set(Counter(r["shard"] for r in rows).values()) == {400}
+
+
 def test_simhash_groups_match_all_pairs(spark, documents, prose):
     long = prose(400, 3)
     near = [(1000 + i, long + f" end{i}", "s0", 0) for i in range(12)]

@@ -1,15 +1,17 @@
 """Shard a corpus by balanced label propagation.
 
 Documents with equal texts are linked.  Each starts in a shard given by a
-hash.  In every round the linked documents of a text vote, and move to the
-shard that holds most of them as far as that shard's quota has room; unlinked
-documents then fill what is left.  Few links are cut, and the row counts of
-any two shards differ by one at most.
+hash.  In every round the linked documents of a text vote, and move together to
+the shard that holds most of them among those with room; unlinked documents
+then fill what is left.  A text is cut only where no shard has room for all of
+it, and the row counts of any two shards differ by one at most.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from threadmood.llm.common import running_total, spread_hash, stored, table
 
 PIECE_BITS = 8
+#: A text with more than this part (one in LARGE) of a shard's rows is placed before the others.
+LARGE = 8
 
 
 def _pick(values: Sequence[float], index: Column) -> Column:
@@ -39,51 +43,81 @@ def _described(docs: DataFrame) -> DataFrame:
     )
 
 
-def propagate(rows: DataFrame, shards: int, quota: float, rounds: int) -> tuple[DataFrame, list[int]]:
+def _pack(texts: dict[int, list[tuple[int, int]]], room: list[int]) -> list[tuple[int, int, int]]:
+    """(link, piece, home) for texts given by their pieces (rows, piece), largest text first.
+
+    A text goes to the fullest shard that holds it whole; one that fits nowhere
+    fills the emptiest shards one after the other.  ``room`` is updated.
+    """
+    placed = []
+    for link, pieces in sorted(texts.items(), key=lambda text: (-sum(n for n, _ in text[1]), text[0])):
+        copies = sum(n for n, _ in pieces)
+        home = min((s for s in range(len(room)) if room[s] >= copies), key=room.__getitem__, default=room.index(max(room)))
+        for n, piece in sorted(pieces, reverse=True):
+            if room[home] < n:
+                home = room.index(max(room))
+            room[home] -= n
+            placed.append((link, piece, home))
+    return placed
+
+
+def propagate(rows: DataFrame, quotas: list[int], rounds: int) -> tuple[DataFrame, list[int]]:
     """Shard per (link, piece) of the linked documents, and their rows per shard.
 
     A text's documents are moved in up to 2^PIECE_BITS pieces, so one text may
-    hold any part of the corpus; one that outgrows a shard gathers in as few
-    shards as hold it.
+    hold any part of the corpus.  Large texts are placed first.  The others
+    vote among the shards with room for them and settle as far as it reaches;
+    those still waiting after the last round are laid end to end in the room left.
     """
+    spark, shards, room = rows.sparkSession, len(quotas), list(quotas)
     pieces = rows.groupBy("link", "piece").agg(F.count("*").alias("n"))
     totals = pieces.groupBy("link").agg(F.sum("n").alias("copies")).where("copies > 1")
-    state = stored(
-        pieces.join(totals, "link").withColumn(
-            "shard", F.pmod(F.xxhash64("link", "piece"), F.lit(shards)).cast("int")
-        ),
-        "shard-state",
-    )
-    wide = F.ceil(F.col("copies") / F.lit(max(0.8 * quota, 1.0)))
-    for turn in range(rounds):
-        votes = state.groupBy("link", "shard").agg(F.sum("n").alias("votes"), F.first("copies").alias("copies"))
-        best = Window.partitionBy("link").orderBy(F.desc("votes"), F.xxhash64("link", "shard"))
-        homes = (
-            votes.withColumn("rank", F.row_number().over(best))
-            .where(F.col("rank") <= wide)
-            .groupBy("link")
-            .agg(F.sort_array(F.collect_list("shard")).alias("homes"))
-        )
-        home = F.element_at("homes", (F.col("piece") % F.size("homes") + 1).cast("int"))
-        wish = stored(state.join(homes, "link").withColumn("home", home).drop("homes"), "shard-wishes")
-        load, asked = [0] * shards, [0] * shards
-        for r in wish.groupBy("shard", "home").agg(F.sum("n").alias("n")).collect():  # shards^2 rows at most
-            load[r["shard"]] += r["n"]
-            if r["home"] != r["shard"]:
-                asked[r["home"]] += r["n"]
-        if not any(asked):
+    start = F.pmod(F.xxhash64("link", "piece"), F.lit(shards)).cast("int")
+    state = stored(pieces.join(totals, "link").withColumn("shard", start), "shard-state")
+
+    def by_text(found: DataFrame) -> dict[int, list[tuple[int, int]]]:
+        texts = defaultdict(list)
+        for r in found.select("link", "piece", "n").collect():
+            texts[r["link"]].append((r["n"], r["piece"]))
+        return texts
+
+    large = F.col("copies") * (LARGE * shards) > sum(quotas)  # true of fewer than LARGE * shards texts
+    placed = _pack(by_text(state.where(large)), room)
+    waiting, settled = state.where(~large), []
+
+    def settle(homes: DataFrame) -> None:
+        nonlocal waiting
+        homes = stored(homes.select("link", "copies", "home"), "shard-homes")
+        for r in homes.groupBy("home").agg(F.sum("copies").alias("n")).collect():  # one row per shard
+            room[r["home"]] -= r["n"]
+        settled.append(homes)
+        waiting = waiting.join(homes, "link", "left_anti")
+
+    order = spread_hash(F.lit("settle"), "link")
+    for _ in range(rounds):
+        if waiting.isEmpty():
             break
-        chance = [max(0.0, min(1.0, (quota - has) / want)) if want else 0.0 for has, want in zip(load, asked, strict=True)]
-        draw = _unit(F.lit(turn), "link", F.when(wide > 1, F.col("piece")))
-        state = wish.select(
-            "link", "piece", "n", "copies",
-            F.when(draw < _pick(chance, F.col("home")), F.col("home")).otherwise(F.col("shard")).alias("shard"),
+        votes = waiting.groupBy("link", F.col("shard").alias("home")).agg(F.sum("n").alias("votes"), F.first("copies").alias("copies"))
+        best = Window.partitionBy("link").orderBy(F.desc("votes"), F.xxhash64("link", "home"))
+        wishes = (
+            votes.where(_pick(room, F.col("home")) >= F.col("copies"))
+            .withColumn("rank", F.row_number().over(best))
+            .where("rank = 1")
+            .withColumn("order", order)
         )
-        state = stored(state, "shard-state")
-    load = [0] * shards
-    for r in state.groupBy("shard").agg(F.sum("n").alias("n")).collect():  # one row per shard
-        load[r["shard"]] = r["n"]
-    return state.select("link", "piece", F.col("shard").alias("home")), load
+        settle(running_total(wishes, "home", "order", "copies", "end").where(F.col("end") <= _pick(room, F.col("home"))))
+    if not waiting.isEmpty():
+        ends = list(accumulate(max(0, r) for r in room))
+        left = waiting.groupBy("link").agg(F.first("copies").alias("copies")).withColumns({"order": order, "all": F.lit(0)})
+        begin = F.col("end") - F.col("copies")
+        home = F.size(F.filter(F.array(*[F.lit(e) for e in ends[:-1]]), lambda end: end <= begin))
+        laid = running_total(left, "all", "order", "copies", "end").withColumn("home", home)
+        settle(laid.where(F.col("end") <= _pick(ends, F.col("home"))))
+        placed += _pack(by_text(waiting), room)  # texts across the end of a shard, fewer than there are shards
+    homes = spark.createDataFrame(placed, "link long, piece int, home int")
+    for part in settled:
+        homes = homes.union(state.join(part.select("link", "home"), "link").select("link", "piece", "home"))
+    return stored(homes, "shard-placed"), [q - r for q, r in zip(quotas, room, strict=True)]
 
 
 def shard(docs: DataFrame, shards: int = 24, rounds: int = 4, carry: Sequence[str] | None = None) -> DataFrame:
@@ -97,7 +131,7 @@ def shard(docs: DataFrame, shards: int = 24, rounds: int = 4, carry: Sequence[st
     narrow = stored(_described(docs.select("doc_id", "text")).drop("doc_id", "text"), "shard-rows")
     n_rows = narrow.count()
     quotas = [n_rows // shards + (s < n_rows % shards) for s in range(shards)]
-    homes, load = propagate(narrow, shards, n_rows / shards, rounds)
+    homes, load = propagate(narrow, quotas, rounds)
 
     free = [max(0, q - has) for q, has in zip(quotas, load, strict=True)]
     ends = [sum(free[: s + 1]) / max(1, sum(free)) for s in range(shards)]
