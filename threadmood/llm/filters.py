@@ -27,12 +27,13 @@ STEPS_SQL = """
 WITH RECURSIVE steps (prefix, letter, applied, step, mask, kept, removed, redundant, only) AS (
   SELECT '', '', 0, 0, mask, true, false, false, false FROM {masks}
   UNION ALL
-  SELECT concat(prefix, f.letter), f.letter, applied | bit, step + 1, mask,
-         mask & (applied | bit) = 0,
-         mask & bit != 0 AND mask & applied = 0,
-         mask & bit != 0 AND mask & applied != 0,
-         mask = bit
-  FROM steps JOIN {filters} f ON applied & bit = 0
+  SELECT concat(prefix, next), next, applied | 1 << place, step + 1, mask,
+         mask & (applied | 1 << place) = 0,
+         mask & 1 << place != 0 AND mask & applied = 0,
+         mask & 1 << place != 0 AND mask & applied != 0,
+         mask = 1 << place
+  FROM steps LATERAL VIEW posexplode(split(:letters, '')) AS place, next
+  WHERE applied & 1 << place = 0
 )
 SELECT * FROM steps WHERE step > 0
 """
@@ -91,8 +92,7 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     letters = [*text_failures(F.lit("")), COPIES]
     bits = {letter: 1 << i for i, letter in enumerate(letters)}
     cells = stored(failure_cells(docs, labels, bits), "filter-cells")
-    filters = spark.createDataFrame(list(bits.items()), "letter string, bit int")
-    steps = stored(spark.sql(STEPS_SQL, masks=cells.select("mask").distinct(), filters=filters), "filter-steps")
+    steps = stored(spark.sql(STEPS_SQL, {"letters": "".join(letters)}, masks=cells.select("mask").distinct()), "filter-steps")
 
     def total(amount: str, flag: str) -> Column:
         return F.sum(F.when(F.col(flag), F.col(amount)).otherwise(0))
