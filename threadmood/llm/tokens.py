@@ -14,16 +14,16 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from threadmood.llm.common import stored, table
 
-#: Pieces of so many of the commonest pre-tokens travel to the tasks; the others are joined.
-COMMON = 300_000
+#: Pieces of the commonest pre-tokens, fewer than this, travel to the tasks; the others are joined.
+COMMON = 100_000
 #: Distinct pre-tokens that a task gathers before it passes them on.
-GATHERED = 200_000
+GATHERED = 100_000
 MAX_TOKENS = 2048
 
 
@@ -35,9 +35,23 @@ def special_strings(tokenizer: Tokenizer) -> re.Pattern | None:
 
 def pre_tokens(text: str | None, special: re.Pattern | None) -> list[bytes]:
     """The pre-tokens of ``text``, with each special string as one of its own."""
+    text = text or ""
     if special:
-        text = special.sub(lambda found: f" {found[0]} ", text or "")
-    return (text or "").encode().split()
+        text = special.sub(lambda found: f" {found[0]} ", text)
+    return text.encode().split()
+
+
+def _rows(seen: Counter[bytes]) -> pd.DataFrame:
+    return pd.DataFrame({"pre_token": pd.Series([p.decode() for p in seen], dtype=object), "n": list(seen.values())})
+
+
+def common_pieces(counted: DataFrame) -> dict[bytes, int]:
+    """Pieces of the pre-tokens above the lowest frequency that leaves fewer than COMMON of them."""
+    above = F.sum("many").over(Window.orderBy(F.desc("n")))
+    by_frequency = counted.groupBy("n").agg(F.count("*").alias("many")).select("n", above.alias("many"))
+    lowest = by_frequency.where(F.col("many") < COMMON).agg(F.min("n")).first()[0]
+    found = counted.where(F.col("n") >= F.lit(lowest)).select("pre_token", "pieces").toPandas()
+    return {p.encode(): int(n) for p, n in zip(found["pre_token"], found["pieces"], strict=True)}
 
 
 def piece_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -51,9 +65,9 @@ def piece_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             for text in batch["text"]:
                 seen.update(pre_tokens(text, special))
                 if len(seen) >= GATHERED:
-                    yield pd.DataFrame({"pre_token": seen.keys(), "n": seen.values()})
+                    yield _rows(seen)
                     seen.clear()
-        yield pd.DataFrame({"pre_token": list(seen.keys()), "n": list(seen.values())})
+        yield _rows(seen)
 
     @F.pandas_udf("int")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -61,10 +75,10 @@ def piece_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            found = tokenizer.encode_batch_fast([p.decode() for p in batch], add_special_tokens=False)
+            found = tokenizer.encode_batch_fast(batch.tolist(), add_special_tokens=False)
             yield pd.Series([len(f) for f in found], dtype="int32")
 
-    seen = docs.select("text").mapInPandas(gather, "pre_token binary, n long")
+    seen = docs.select("text").mapInPandas(gather, "pre_token string, n long")
     return seen.groupBy("pre_token").agg(F.sum("n").alias("n")).withColumn("pieces", pieces("pre_token"))
 
 
@@ -81,19 +95,18 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         raise ValueError("the tokenizer has tokens for white space")
     spark, special = docs.sparkSession, special_strings(tokenizer)
     counted = stored(piece_counts(docs, tokenizer_json), "token-pieces")
-    common = counted.orderBy(F.desc("n"), "pre_token").limit(COMMON).toPandas()
-    known = spark.sparkContext.broadcast({bytes(p): int(n) for p, n in zip(common["pre_token"], common["pieces"], strict=True)})
+    known = spark.sparkContext.broadcast(common_pieces(counted))
 
-    @F.pandas_udf("known long, rare array<binary>")
+    @F.pandas_udf("known long, rare string")
     def split(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = known.value
         for batch in batches:
             totals, rare = [], []
             for text in batch:
-                found = [(p, pieces.get(p)) for p in pre_tokens(text, special)]
-                totals.append(sum(n for _, n in found if n is not None))
-                rare.append([p for p, n in found if n is None])
-            yield pd.DataFrame({"known": totals, "rare": rare})
+                found = pre_tokens(text, special)
+                totals.append(sum(pieces.get(p, 0) for p in found))
+                rare.append(b" ".join(p for p in found if p not in pieces).decode() or None)
+            yield pd.DataFrame({"known": totals, "rare": pd.Series(rare, dtype=object)})
 
     # Row numbers are written before they are used twice, so that a repeated task can't change them.
     rows = stored(
@@ -101,8 +114,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         .select("doc_id", "n_bytes", "found.*", F.monotonically_increasing_id().alias("row")),
         "token-rows",
     )
-    # No rare pre-token is in more than one of COMMON pre-tokens, so the join has no hot key.
-    joined = rows.select("row", F.explode("rare").alias("pre_token")).join(counted.select("pre_token", "pieces"), "pre_token")
+    # A rare pre-token is at most one in COMMON of all, so the join has no hot key.
+    joined = rows.select("row", F.explode(F.split("rare", " ")).alias("pre_token")).join(counted.select("pre_token", "pieces"), "pre_token")
     rest = joined.groupBy("row").agg(F.sum("pieces").alias("rest"))
     return rows.join(rest, "row", "left").select("doc_id", "n_bytes", (F.col("known") + F.coalesce("rest", F.lit(0))).alias("n_tokens"))
 
