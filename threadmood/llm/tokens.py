@@ -13,7 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -41,8 +41,8 @@ def pre_tokens(text: str | None, special: re.Pattern | None) -> list[bytes]:
     return text.encode().split()
 
 
-def _rows(seen: Counter[bytes]) -> pd.DataFrame:
-    return pd.DataFrame({"pre_token": pd.Series([p.decode() for p in seen], dtype=object), "n": list(seen.values())})
+def _rows(seen: Counter[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()).cast(pa.string()), pa.array(seen.values(), pa.int64())], ["pre_token", "n"])
 
 
 def common_pieces(counted: DataFrame) -> dict[bytes, int]:
@@ -59,26 +59,26 @@ def piece_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     special = special_strings(Tokenizer.from_str(tokenizer_json))
     given = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(pre_tokens(text, special))
+            for text in batch.column("text"):
+                seen.update(pre_tokens(text.as_py(), special))
                 if len(seen) >= GATHERED:
                     yield _rows(seen)
                     seen.clear()
         yield _rows(seen)
 
-    @F.pandas_udf("int")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("int")
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(given.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            found = tokenizer.encode_batch_fast(batch.tolist(), add_special_tokens=False)
-            yield pd.Series([len(f) for f in found], dtype="int32")
+            # One by one: a batch would start threads on every core of the machine.
+            yield pa.array([len(tokenizer.encode(p.as_py(), add_special_tokens=False)) for p in batch], pa.int32())
 
-    seen = docs.select("text").mapInPandas(gather, "pre_token string, n long")
+    seen = docs.select("text").mapInArrow(gather, "pre_token string, n long")
     return seen.groupBy("pre_token").agg(F.sum("n").alias("n")).withColumn("pieces", pieces("pre_token"))
 
 
@@ -97,16 +97,16 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     counted = stored(piece_counts(docs, tokenizer_json), "token-pieces")
     known = spark.sparkContext.broadcast(common_pieces(counted))
 
-    @F.pandas_udf("known long, rare string")
-    def split(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("known long, rare string")
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = known.value
         for batch in batches:
             totals, rare = [], []
             for text in batch:
-                found = pre_tokens(text, special)
+                found = pre_tokens(text.as_py(), special)
                 totals.append(sum(pieces.get(p, 0) for p in found))
                 rare.append(b" ".join(p for p in found if p not in pieces).decode() or None)
-            yield pd.DataFrame({"known": totals, "rare": pd.Series(rare, dtype=object)})
+            yield pa.StructArray.from_arrays([pa.array(totals, pa.int64()), pa.array(rare, pa.string())], ["known", "rare"])
 
     # Row numbers are written before they are used twice, so that a repeated task can't change them.
     rows = stored(
