@@ -8,7 +8,7 @@ from oracle import assert_same, duck_for
 from threadmood import schemas
 from threadmood.operators import latest, quality
 from threadmood.plans import jobs, upserts
-from threadmood.sources.current import CurrentTable
+from threadmood.sources.current import CurrentTables
 
 
 def test_comment_rules_in_order(spark):
@@ -60,18 +60,41 @@ def test_jobs_match_sql_on_odd_rows(spark, data_root, job, sql):
     assert_same(job(spark, data_dir), duck_for(data_dir), sql)
 
 
+def _comment_table(spark, path):
+    return CurrentTables(spark, path, {"comments": (schemas.COMMENTS, "id")})
+
+
 def test_upserts_in_any_batches_any_order_twice(spark, small_dir, scratch_dir):
     comments = spark.read.parquet(f"{small_dir}/comments.parquet")
-    one = CurrentTable(spark, f"{scratch_dir}/one", schemas.COMMENTS)
-    expected = sorted(map(tuple, upserts.upsert_latest(one, comments).collect()))
-    many = CurrentTable(spark, f"{scratch_dir}/many", schemas.COMMENTS)
+
+    def upserted(path, *batches):
+        for batch in batches:
+            tables = _comment_table(spark, path)
+            upserts.upsert_latest(tables, "comments", batch)
+            tables.publish()
+        return sorted(map(tuple, _comment_table(spark, path).read("comments").collect()))
+
     late = comments.filter("retrieved_on % 3 = 0")
     early = comments.filter("retrieved_on % 3 <> 0")
-    upserts.upsert_latest(many, late)
-    upserts.upsert_latest(many, early)
-    got = upserts.upsert_latest(many, late)
-    assert sorted(map(tuple, got.collect())) == expected
-    assert len(many.finished_versions()) == 3
+    assert upserted(f"{scratch_dir}/one", comments) == upserted(f"{scratch_dir}/many", late, early, late)
+    assert len(_comment_table(spark, f"{scratch_dir}/many").versions()) == 3
+
+
+def test_upsert_rewrites_only_the_buckets_it_touches(spark, small_dir, scratch_dir):
+    tables = _comment_table(spark, scratch_dir)
+    comments = spark.read.parquet(f"{small_dir}/comments.parquet")
+    upserts.upsert_latest(tables, "comments", comments)
+    tables.publish()
+    before = dict(tables.places["comments"])
+    upserts.upsert_latest(tables, "comments", comments.limit(1))
+    assert _comment_table(spark, scratch_dir).places["comments"] == before  # not published yet
+    tables.publish()
+    after = _comment_table(spark, scratch_dir)
+    assert sum(before[b] != place for b, place in after.places["comments"].items()) == 1
+    assert len(after.outdated_files()) == 1
+    upserts.upsert_latest(tables, "comments", comments.limit(0))
+    tables.publish()
+    assert len(tables.versions()) == 2
 
 
 def test_label_agreement_counts_doubly_rated_comments(spark):

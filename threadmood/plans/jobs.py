@@ -21,7 +21,7 @@ from threadmood.operators import corpus, quality, rates
 from threadmood.operators.ngrams import comment_ngrams as explode_ngrams
 from threadmood.operators.sampling import assign_halves, sample_rows
 from threadmood.plans import features, reporting, scoring, training, upserts
-from threadmood.sources.current import CurrentTable
+from threadmood.sources.current import CurrentTables, bucket_count
 from threadmood.sources.staging import stage_table
 from threadmood.sources.tables import read_parquet, read_table, spread_partitions, table_path, write_parquet
 from threadmood.streaming import aggregates as stream_aggregates
@@ -263,16 +263,22 @@ def sentiment_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # ---------------------------------------------------------------- upkeep and quality
 
+def _upserted(spark: SparkSession, data_dir: str, name: str, table_dir: str | None) -> DataFrame:
+    buckets = bucket_count(spark, table_path(data_dir, name))
+    tables = CurrentTables(spark, _out(spark, f"current_{name}", table_dir), {name: (schemas.TABLES[name], "id")}, buckets)
+    upserts.upsert_latest(tables, name, read_table(spark, data_dir, name))
+    tables.publish()
+    return tables.read(name)
+
+
 def upsert_latest_comments(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge all comments into a current table holding each comment's latest crawl."""
-    table = CurrentTable(spark, _out(spark, "current_comments", table_dir), schemas.COMMENTS)
-    return upserts.upsert_latest(table, _comments(spark, data_dir))
+    return _upserted(spark, data_dir, "comments", table_dir)
 
 
 def upsert_latest_submissions(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge all stories into a current table holding each story's latest crawl."""
-    table = CurrentTable(spark, _out(spark, "current_submissions", table_dir), schemas.SUBMISSIONS)
-    return upserts.upsert_latest(table, read_table(spark, data_dir, "submissions"))
+    return _upserted(spark, data_dir, "submissions", table_dir)
 
 
 def validate_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

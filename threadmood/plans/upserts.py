@@ -4,9 +4,11 @@
   the latest version (greatest ``retrieved_on``) of each id.  Feeding the
   same records in any batches, in any order, or twice, gives the same table.
 * ``ScoredCommentStore``: a scored table keyed by comment id, maintained
-  incrementally.  A batch only re-scores the comments it touches -- comments
-  in the batch and comments of stories in the batch -- and a comment whose
-  newest version no longer qualifies leaves the table.
+  incrementally.  A batch only scores the comments it brings and those whose
+  story it brings first, and a comment whose newest version no longer
+  qualifies leaves the table.
+
+Only the buckets that a batch touches are rewritten.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 from threadmood.operators.corpus import scoring_candidates, story_key
 from threadmood.operators.latest import latest_versions
 from threadmood.schemas import COMMENTS, SUBMISSIONS
-from threadmood.sources.current import CurrentTable
+from threadmood.sources.current import MIN_BUCKETS, CurrentTables
 
 MERGED_SCORED = T.StructType(
     [
@@ -38,11 +40,16 @@ MERGED_SCORED = T.StructType(
 )
 
 
-def upsert_latest(table: CurrentTable, batch: DataFrame, key: str = "id", order: str = "retrieved_on") -> DataFrame:
-    """Merge ``batch`` into ``table`` by ``key`` and return the new current version."""
-    cols = [f.name for f in table.schema.fields]
-    merged = latest_versions(table.read().select(*cols).unionByName(batch.select(*cols)), key, order)
-    return table.replace(merged, note="upsert")
+def upsert_latest(tables: CurrentTables, name: str, batch: DataFrame, order: str = "retrieved_on") -> set[int]:
+    """Merge ``batch`` into a table by its key; returns the buckets that were rewritten.
+
+    The change is not published yet, so several tables can follow together.
+    """
+    schema, key = tables.tables[name]
+    touched = tables.buckets_of(batch, key)
+    merged = latest_versions(tables.read(name, touched).unionByName(batch.select(*schema.fieldNames())), key, order)
+    tables.replace(name, merged, touched)
+    return touched
 
 
 class ScoredCommentStore:
@@ -53,26 +60,41 @@ class ScoredCommentStore:
     ``neg``; it is the saved classifiers in production.
     """
 
-    def __init__(self, spark: SparkSession, root: str, scorer: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, root: str, scorer: Callable[[DataFrame], DataFrame], buckets: int = MIN_BUCKETS):
         self.spark = spark
-        self.comments = CurrentTable(spark, f"{root}/comments", COMMENTS)
-        self.stories = CurrentTable(spark, f"{root}/submissions", SUBMISSIONS)
-        self.scored = CurrentTable(spark, f"{root}/scored", MERGED_SCORED)
+        tables = {"comments": (COMMENTS, "id"), "submissions": (SUBMISSIONS, "id"), "scored": (MERGED_SCORED, "id")}
+        self.tables = CurrentTables(spark, root, tables, buckets)
         self.scorer = scorer
 
     def merge(self, comment_batch: DataFrame | None = None, story_batch: DataFrame | None = None) -> DataFrame:
-        """Apply one batch of re-crawled comments and/or stories; returns the scored table."""
-        empty_c = self.spark.createDataFrame([], COMMENTS)
-        empty_s = self.spark.createDataFrame([], SUBMISSIONS)
-        comment_batch = comment_batch if comment_batch is not None else empty_c
-        story_batch = story_batch if story_batch is not None else empty_s
-        comments = upsert_latest(self.comments, comment_batch)
-        stories = upsert_latest(self.stories, story_batch)
-        touched_stories = story_batch.select(F.col("id").alias("_tm_story")).distinct()
-        by_story = comments.join(touched_stories, story_key("link_id") == F.col("_tm_story"), "left_semi")
-        touched = comment_batch.select("id").unionByName(by_story.select("id")).distinct()
-        affected = comments.join(touched, "id", "left_semi")
-        fresh = self.scorer(scoring_candidates(affected, stories, extra=["retrieved_on"]))
-        kept = self.scored.read().join(touched, "id", "left_anti")
-        cols = [f.name for f in MERGED_SCORED.fields]
-        return self.scored.replace(kept.select(*cols).unionByName(fresh.select(*cols)), note="merge")
+        """Apply one batch of re-crawled comments and/or stories; returns the scored table.
+
+        Comments of the batch are scored, and those that waited for a story of
+        the batch.  Comments scored before only take over the story's new
+        title and score.
+        """
+        tables, columns = self.tables, MERGED_SCORED.fieldNames()
+        tables.refresh()
+        touched: set[int] = set()
+        to_score = self.spark.createDataFrame([], COMMENTS)
+        known = tables.read("submissions")  # as it was before this batch
+        if comment_batch is not None:
+            touched = upsert_latest(tables, "comments", comment_batch)
+            to_score = tables.read("comments", touched).join(comment_batch.select("id").distinct(), "id", "left_semi")
+        if story_batch is not None:
+            upsert_latest(tables, "submissions", story_batch)
+            arrived = story_batch.select("id").distinct().join(known, "id", "left_anti").select(F.col("id").alias("_tm_story"))
+            waiting = tables.read("comments").join(arrived, story_key("link_id") == F.col("_tm_story"), "left_semi")
+            to_score = to_score.unionByName(waiting).dropDuplicates(["id"])
+            touched = set(range(tables.buckets))  # a story's comments lie in any bucket
+        stories = tables.read("submissions")
+        fresh = self.scorer(scoring_candidates(to_score, stories, extra=["retrieved_on"])).select(*columns)
+        kept = tables.read("scored", touched).join(to_score.select("id"), "id", "left_anti")
+        if story_batch is not None:
+            now = stories.join(story_batch.select("id").distinct(), "id", "left_semi")
+            now = now.select(F.col("id").alias("sub_id"), F.lit(True).alias("_tm_found"), F.col("title").alias("_tm_title"), F.col("score").alias("_tm_score"))
+            newer = {"title": F.when(F.col("_tm_found"), F.col("_tm_title")).otherwise(F.col("title")), "sscore": F.when(F.col("_tm_found"), F.col("_tm_score")).otherwise(F.col("sscore"))}
+            kept = kept.join(now, "sub_id", "left").withColumns(newer)
+        tables.replace("scored", kept.select(*columns).unionByName(fresh), touched)
+        tables.publish()
+        return tables.read("scored")

@@ -115,6 +115,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def total_bytes(spark: SparkSession, *paths: str) -> int:
+    """Summed size of the files below ``paths``; absent ones count as 0."""
+    found = [_hadoop_path(spark, path) for path in paths]
+    return sum(fs.getContentSummary(jpath).getLength() for fs, jpath in found if fs.exists(jpath))
+
+
 def input_fingerprint(spark: SparkSession, *paths: str, extra: str = "") -> str:
     """A short digest of the inputs' sizes and modification times.
 
