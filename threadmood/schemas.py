@@ -65,6 +65,18 @@ MAP_REGIONS = T.StructType(
     ]
 )
 
+# Labelled comments as the classifiers read them: term bags and 0/1 targets.
+TRAINING_ROWS = T.StructType(
+    [
+        T.StructField("Input_id", T.StringType()),
+        T.StructField("retrieved_on", T.LongType()),
+        T.StructField("tokens", T.ArrayType(T.StringType())),
+        T.StructField("labeldjt", T.StringType()),
+        T.StructField("pos_label", T.IntegerType()),
+        T.StructField("neg_label", T.IntegerType()),
+    ]
+)
+
 # Scored comments as persisted between scoring and reporting: no text, no vectors.
 SCORED = T.StructType(
     [
