@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from threadmood.functions.columns import utc_date
 from threadmood.functions.text import with_text_forms
+from threadmood.operators import versions
 from threadmood.operators.latest import latest_versions
 from threadmood.operators.threads import thread_trees as build_trees
 from threadmood.plans import jobs, scoring, training
@@ -144,3 +145,9 @@ def thread_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth, branch opener and number of replies below every comment."""
     comments = read_table(spark, data_dir, "comments").select("id", "retrieved_on", "parent_id")
     return build_trees(latest_versions(comments).select("id", "parent_id"))
+
+
+def story_at_posting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current comment with its story's score and comment count as they stood when it was posted."""
+    comments = latest_versions(read_table(spark, data_dir, "comments").select("id", "retrieved_on", "created_utc", "link_id"))
+    return versions.story_at_posting(comments, read_table(spark, data_dir, "story_crawls"))

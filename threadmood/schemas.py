@@ -94,9 +94,20 @@ SCORED = T.StructType(
 
 SCORED_COLUMNS = [f.name for f in SCORED.fields]
 
+# Repeated looks at a story's score and comment count.
+STORY_CRAWLS = T.StructType(
+    [
+        T.StructField("story_id", T.StringType()),
+        T.StructField("crawled_at", T.LongType()),
+        T.StructField("score", T.LongType()),
+        T.StructField("num_comments", T.LongType()),
+    ]
+)
+
 TABLES = {
     "comments": COMMENTS,
     "submissions": SUBMISSIONS,
     "hand_labels": HAND_LABELS,
     "map_regions": MAP_REGIONS,
+    "story_crawls": STORY_CRAWLS,
 }
