@@ -86,10 +86,13 @@ def test_short_benchmark_texts_are_found_despite_edits():
     assert [(r["item"], r["edits"]) for r in found] == [(0, 2)]
 
 
-def test_repeats_match_brute_force(spark, prose):
+@pytest.mark.parametrize("gathered", [2_000_000, 300])
+def test_repeats_match_brute_force(spark, prose, monkeypatch, gathered):
+    monkeypatch.setattr(repeats, "GATHERED", gathered)
     shared, rng = prose(90, 1), random.Random(2)
     texts = [None, "", "x" * 399, "y" * 400, "y" * 400, "ab" * 600]
     texts += [prose(rng.randint(0, 60), i) + shared[rng.randint(0, 200) :] + prose(9, i + 50) for i in range(25)]
+    texts += [prose(70, i) + (shared if i % 3 else "") + prose(20, i + 500) for i in range(100, 190)]  # most texts hold it
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     data = [(t or "").encode() for t in texts]
     seen = Counter(b[i : i + 400] for b in data for i in range(len(b) - 399))

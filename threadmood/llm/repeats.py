@@ -10,7 +10,9 @@ few have to travel:
 2. The others travel in blocks of up to ``BLOCK`` windows at the same distance
    from their anchor: the hash of the first window, then one byte that leaves
    and one that enters for each further window.  The task that gets all blocks
-   of an anchor rolls the hashes out and compares them.
+   of an anchor rolls the hashes out and compares them.  Of equal blocks that a
+   task finds by itself only one travels, so that a passage of a third of all
+   texts reaches no task more often than there are packs.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ TABLE_BITS = 27
 #: Text whose windows are compared in one task.
 SHARD_BYTES = 4 << 20
 
+#: Windows whose blocks a task gathers before it packs them.
+GATHERED = 2_000_000
+
 #: Columns of a pack of blocks, each the bytes of one array.
 _PACKED = {
     "hashes": np.uint64, "places": np.int64, "starts": np.int32, "counts": np.int8,
@@ -71,6 +76,9 @@ class Windows:
         self.parts *= _MIX
         self.names = _sliding(np.minimum, self.parts, WIDTH, np.uint64(2**64 - 1))
 
+    def hashes(self, starts: np.ndarray) -> np.ndarray:
+        return (self.sums[starts + LENGTH] - self.sums[starts]) * self.undo[starts]
+
     def anchors(self) -> np.ndarray:
         """Places whose string names some window."""
         edge = np.zeros(WIDTH - 1, np.uint64)
@@ -140,43 +148,71 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     shards = 64 + size // SHARD_BYTES
 
     def travelling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, held = [], 0
         for batch in batches:
-            found = []
             for place, text in zip(batch["place"], batch["text"], strict=True):
                 windows = Windows(text)
                 keys, first, count = windows.blocks(known.value)
                 if len(keys):
-                    hashes = (windows.sums[first + LENGTH] - windows.sums[first]) * windows.undo[first]
                     further = _ranges(first, count - 1)
-                    found.append((keys, hashes, np.full(len(keys), place), first, count, windows.data[further], windows.data[further + LENGTH]))
-            if not found:
-                continue
-            keys, *columns, counts, leaving, entering = map(np.concatenate, zip(*found, strict=True))
-            shard = (keys % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            moved = _ranges((np.cumsum(counts - 1) - counts + 1)[order], counts[order] - 1)
-            columns = [c[order] for c in (*columns, counts)] + [leaving[moved], entering[moved]]
-            columns = [c.astype(kind) for c, kind in zip(columns, _PACKED.values(), strict=True)]
-            blocks = np.append(0, np.flatnonzero(np.diff(shard[order])) + 1)
-            ends = np.append(blocks[1:], len(order))
-            further = np.append(0, np.cumsum(counts[order] - 1))
-            rows = [
-                (int(shard[order[a]]), *(c[a:b].tobytes() for c in columns[:4]), *(c[further[a] : further[b]].tobytes() for c in columns[4:]))
-                for a, b in zip(blocks, ends, strict=True)
-            ]
-            yield pd.DataFrame(rows, columns=["shard", *_PACKED])
+                    bytes_ = windows.data[further], windows.data[further + LENGTH]
+                    found.append((keys, windows.hashes(first + count - 1), windows.hashes(first), np.full(len(keys), place), first, count, *bytes_))
+                    held += count.sum()
+                if held >= GATHERED:
+                    yield packs_of(found, shards)
+                    found, held = [], 0
+        if found:
+            yield packs_of(found, shards)
 
     packed = texts.select("place", "text").mapInPandas(travelling, "shard int, " + ", ".join(f"{c} binary" for c in _PACKED))
     return packed.groupBy("shard").applyInPandas(equal_windows, "place long, first int, last int")
 
 
+def packs_of(found: list[tuple[np.ndarray, ...]], shards: int) -> pd.DataFrame:
+    """Blocks packed by the shard that compares them.
+
+    Blocks with the same first and last window are equal.  One of them
+    travels; that all of them repeat is known, and goes with their places to
+    any shard, without hashes.
+    """
+    keys, ends, *columns, leaving, entering = map(np.concatenate, zip(*found, strict=True))
+    hashes, places, starts, counts = columns = [c.astype(kind) for c, kind in zip(columns, _PACKED.values(), strict=False)]
+    whole = (hashes + ends * _MIX) * _MIX + counts.astype(np.uint64)
+    _, one, group, size = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+    rows = []
+    for shard, at in _dealt(places.view(np.uint64), np.flatnonzero(size[group] > 1), shards):
+        rows.append((shard, b"", *(c[at].tobytes() for c in columns[1:]), b"", b""))
+    more = counts.astype(np.int64) - 1
+    begins = np.cumsum(more) - more
+    for shard, at in _dealt(keys, one, shards):
+        moved = _ranges(begins[at], more[at])
+        rows.append((shard, *(c[at].tobytes() for c in columns), leaving[moved].tobytes(), entering[moved].tobytes()))
+    return pd.DataFrame(rows, columns=["shard", *_PACKED])
+
+
+def _dealt(keys: np.ndarray, at: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The places ``at``, by the shard of their keys."""
+    shard = (keys[at] % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+        if len(part):
+            yield int(shard[part[0]]), at[part]
+
+
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each start, as often as its count says."""
     return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
 
 
 def equal_windows(packs: pd.DataFrame) -> pd.DataFrame:
-    """Runs of windows in the blocks of one shard that occur more than once there."""
+    """Runs of windows in the blocks of one shard that occur more than once there or are known to."""
+    sure = packs["hashes"].map(len) == 0
+    places, starts, counts = (np.frombuffer(b"".join(packs.loc[sure, c]), _PACKED[c]) for c in ("places", "starts", "counts"))
+    known = pd.DataFrame({"place": places, "first": starts, "last": starts + counts - 1})
+    return pd.concat([known, _compared(packs[~sure])])
+
+
+def _compared(packs: pd.DataFrame) -> pd.DataFrame:
     hashes, places, starts, counts, leaving, entering = (np.frombuffer(b"".join(packs[c]), kind) for c, kind in _PACKED.items())
     counts = counts.astype(np.int64)
     step = _ranges(np.zeros(len(counts), np.int64), counts)  # place of each window in its block
