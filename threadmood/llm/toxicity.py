@@ -1,172 +1,97 @@
 """Score texts for toxicity with class-conditional Kneser-Ney models.
 
-Two character models of words, one of toxic and one of ordinary texts, are
-learnt from labelled documents.  Short contexts are shared: their counts are
-Kneser-Ney continuation counts over both classes, so rare and unseen words are
-judged by the parts they have in common with known ones.  A text is scored by
-the log-likelihood ratio of the two models per word, in its worst stretch of
-``STRETCH`` words, so that a long harmless text cannot dilute an insult.
+Two word models, one of toxic and one of ordinary texts, are learnt from
+labelled documents.  Each discounts its own counts and backs off to counts that
+both share: in how many documents of the whole corpus a word occurs.  So a word
+that few labelled texts hold says little, and an unknown one nothing.  A text
+is scored by the likelihood ratio of the two models per word.  The mean over
+words is a power mean: few insults in a long harmless text still weigh.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from threadmood.llm.common import WORD_PATTERN, spread_hash, stored, table
+from threadmood.llm.common import spread_hash, stored, table
 
-ORDER = 6
-#: Contexts of fewer characters than this are shared by both classes.
-OWN_CONTEXT = 3
+#: Runs of anything but ASCII controls, digits, marks and white space.
+LETTERS = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 DISCOUNT = 0.75
-STRETCH = 40
+#: Exponent of the mean of likelihood ratios: 1 is the plain mean, a large one the worst word.
+POWER = 2
 THRESHOLD = 0.3
-#: At most about so many labelled documents are used for fitting.
+#: At most about so many labelled documents are used for fitting, half of them of each class.
 MAX_LABELLED = 12_000
-#: Word scores that a task remembers.
-CACHED_WORDS = 1_000_000
-#: Seed of Spark's xxhash64.
-SEED = 42
 
 
-def _marked(word: Column) -> Column:
-    return F.concat(F.lit("\x02"), word, F.lit("\x03"))
+def word_counts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(word, toxic, ordinary, everywhere): documents that hold the word, per class and over all.
 
-
-def gram_counts(labelled: DataFrame) -> DataFrame:
-    """Per character n-gram, in how many toxic and ordinary (text, word) pairs it ends.
-
-    Takes (text, toxic).  Counts are summed per word first, so the n-grams of a
-    frequent word are made once.  The n-gram, its context (all but the last
-    character) and its suffix (all but the first) are given by their hashes.
+    ``docs`` has doc_id and text, ``chosen`` doc_id, toxic and fits; only
+    chosen documents that fit count for a class.
     """
-    words = (
-        labelled.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), F.lit(0)))).alias("word"))
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-        .where("length(word) <= 100")  # longer strings are data, not words
-    )
-    ends = F.sequence(F.lit(1), F.length("marked"))
-    grams = F.flatten(
-        F.transform(
-            ends,
-            lambda end: F.transform(
-                F.sequence(F.greatest(F.lit(1), end - (ORDER - 1)), end),
-                lambda start: F.substring(F.col("marked"), start, end - start + 1),
-            ),
-        )
-    )
-    return (
-        words.withColumn("marked", _marked(F.col("word")))
-        .select("toxic", "n", F.explode(grams).alias("gram"))
-        .groupBy("gram")
-        .agg(F.sum("toxic").alias("toxic"), (F.sum("n") - F.sum("toxic")).alias("ordinary"))
-        .where("toxic + ordinary > 2")
-        .select(
-            F.length("gram").alias("size"),
-            F.xxhash64("gram").alias("gram"),
-            F.xxhash64(F.expr("left(gram, length(gram) - 1)")).alias("context"),
-            F.xxhash64(F.expr("substring(gram, 2)")).alias("suffix"),
-            F.col("toxic").cast("int"),
-            F.col("ordinary").cast("int"),
-        )
+    labelled = docs.join(F.broadcast(chosen.where("fits")), "doc_id", "left")  # at most MAX_LABELLED rows
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0)))
+    return labelled.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
+        F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count("*").alias("everywhere")
     )
 
 
-Model = tuple[dict[int, float], dict[int, float]]
+def likelihood_ratios(counts: DataFrame) -> DataFrame:
+    """(word, ratio): how much likelier the toxic model makes each word that labelled texts hold.
 
+    Kneser-Ney with the class as context: p(word | class) is the discounted
+    share of the class's counts, and what the discounts spare goes by the
+    word's share of all documents.  Ratios are relative to an unknown word's.
+    """
+    totals = counts.agg(
+        F.sum("everywhere").alias("all"), *[F.sum(c).alias(c) for c in ("toxic", "ordinary")],
+        *[(DISCOUNT * F.count_if(F.col(c) > 0) / F.sum(c)).alias(f"{c}_spare") for c in ("toxic", "ordinary")],
+    ).first()
 
-def fit_ratios(grams: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
-    """Log-likelihood ratios of known n-grams, and of backing off from their contexts.
+    def relative(kind: str) -> Column:
+        own = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / F.lit(totals[kind])
+        return own / F.lit(totals[f"{kind}_spare"]) + F.col("everywhere") / F.lit(totals["all"])
 
-    Takes the rows of ``gram_counts``, whose number is bounded by that of the
-    labelled documents used; both results are indexed by hash.
-    """
-    by_size = {k: g.set_index("gram") for k, g in grams.groupby("size")}
-    shorter = pd.DataFrame(columns=["toxic", "ordinary"], dtype=float)
-    ratios, backoffs = [pd.Series(dtype=float)], [pd.Series(dtype=float)]
-    for k in range(1, ORDER + 1):
-        own = by_size.pop(k, None)
-        if own is None:
-            break
-        counts = own[["toxic", "ordinary"]].astype(float)
-        if k <= OWN_CONTEXT:
-            longer = by_size.get(k + 1)
-            left = longer["suffix"].value_counts() if longer is not None else pd.Series(dtype=float)
-            counts["toxic"] = counts["ordinary"] = left.reindex(own.index).fillna(0.0)
-        context = own["context"]
-        totals = counts.groupby(context).transform("sum")
-        kinds = (counts > 0).groupby(context).transform("sum")
-        spare = (DISCOUNT * kinds / totals.where(totals > 0)).fillna(1.0)
-        below = shorter.reindex(own["suffix"]).fillna(1e-3) if k > 1 else counts * 0 + 1 / 256
-        below.index = counts.index
-        shorter = ((counts - DISCOUNT).clip(lower=0) / totals.where(totals > 0)).fillna(0.0) + spare * below
-        if k > OWN_CONTEXT:
-            ratios.append(np.log(shorter["toxic"] / shorter["ordinary"]))
-            back = np.log(spare["toxic"] / spare["ordinary"]).set_axis(context)
-            backoffs.append(back[~back.index.duplicated()])
-    return pd.concat(ratios[1:] or ratios), pd.concat(backoffs[1:] or backoffs)
-
-
-def by_hash(values: pd.Series) -> dict[int, float]:
-    """The series as a dictionary from unsigned hashes."""
-    return dict(zip(values.index.to_numpy(np.int64).view(np.uint64).tolist(), values.tolist(), strict=True))
-
-
-def word_ratio(word: str, ratios: dict[int, float], backoffs: dict[int, float]) -> float:
-    marked, total = f"\x02{word}\x03", 0.0
-    for end in range(OWN_CONTEXT + 1, len(marked) + 1):
-        for start in range(max(0, end - ORDER), end - OWN_CONTEXT):
-            known = ratios.get(xxh64_intdigest(marked[start:end].encode(), SEED))
-            if known is not None:
-                total += known
-                break
-            total += backoffs.get(xxh64_intdigest(marked[start : end - 1].encode(), SEED), 0.0)
-    return total
-
-
-def worst_stretch(text: str | None, known: dict[bytes, float], model: Model) -> float:
-    """Highest mean ratio over the text's stretches of STRETCH words; 0 without words."""
-    scores = []
-    # bytes.split() cuts at the same ASCII white space as WORD_PATTERN.
-    for raw in (text or "").lower().encode().split():
-        score = known.get(raw)
-        if score is None:
-            if len(known) >= CACHED_WORDS:
-                known.clear()
-            score = known[raw] = word_ratio(raw.decode(), *model)
-        scores.append(score)
-    if not scores:
+    return counts.where("toxic + ordinary > 0").select("word", (relative("toxic") / relative("ordinary")).alias("ratio"))
+
+
+def text_evidence(text: str | None, weights: dict[str, float], words: re.Pattern) -> float:
+    """Logarithm of the power mean of the words' ratios; 0 without words."""
+    found = words.findall((text or "").lower())
+    if not found:
         return 0.0
-    return float(np.add.reduceat(scores, np.arange(0, len(scores), STRETCH)).max()) / STRETCH
+    return float(np.log(sum(weights.get(w, 1.0) for w in found) / len(found))) / POWER
 
 
-def evidence(model) -> Column:
-    """A column function: the worst stretch of each text under a broadcast model."""
+def evidence(ratios: pa.Table, spark: SparkSession):
+    """A function of a text column that gives each text's evidence."""
+    model = spark.sparkContext.broadcast((ratios["word"].to_pylist(), (ratios["ratio"].to_numpy() ** POWER).tolist()))
 
-    @F.pandas_udf("double")
-    def worst(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[bytes, float] = {}
-        ratios, backoffs = map(by_hash, model.value)
+    @F.arrow_udf("double")
+    def found(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        weights, words = dict(zip(*model.value, strict=True)), re.compile(LETTERS)
         for batch in texts:
-            yield batch.map(lambda text: worst_stretch(text, known, (ratios, backoffs)))
+            yield pa.array([text_evidence(text.as_py(), weights, words) for text in batch], pa.float64())
 
-    return worst
+    return found
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a one-variable logistic fit (ridge-damped Newton steps)."""
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a weighted one-variable logistic fit (ridge-damped Newton steps)."""
     w = np.zeros(2)
     rows = np.stack([x, np.ones_like(x)], axis=1)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
-        slope = rows.T @ (p - y) + 1e-2 * w
-        step = np.linalg.solve(rows.T @ (rows * (p * (1 - p))[:, None]) + 1e-2 * np.eye(2), slope)
+        slope = rows.T @ (weight * (p - y)) + 1e-2 * w
+        step = np.linalg.solve(rows.T @ (rows * (weight * p * (1 - p))[:, None]) + 1e-2 * np.eye(2), slope)
         w -= step
         if np.abs(step).max() < 1e-8:
             break
@@ -177,27 +102,33 @@ def toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
     """A score column (0 to 1) for ``text``, fitted on the documents that ``labels`` names.
 
     ``labels`` has doc_id and toxic (0 or 1; other rows are ignored, and a
-    document with both counts as toxic).  Of more than ``max_labelled`` of them
-    a repeatable random part is used, which bounds the model; three quarters
-    fit the language models and one quarter the step from evidence to a
-    probability.  Null and empty texts are scored as texts without evidence.
-    Without labels of both kinds every score is 0.
+    document with both counts as toxic).  Of each class at most about half of
+    ``max_labelled`` are used, a repeatable random part, which bounds the
+    model; three quarters fit the word models and one quarter the step from
+    evidence to a probability, weighed back to the classes' true shares.  Null
+    and empty texts are scored as texts without evidence.  Without labels of
+    both kinds every score is 0.
     """
     spark = docs.sparkSession
     usable = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    share = max_labelled / max(1, usable.count())
+    sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return F.lit(0.0)
+    shares = {kind: min(1.0, max_labelled / 2 / n) for kind, n in sizes.items()}
+    share = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
     draw = spread_hash(F.lit("label"), "doc_id")
-    chosen = stored(
-        usable.where(draw < F.lit(min(1.0, share) * 2.0**63)).withColumn("fits", draw % 4 != 0), "toxicity-labels"
-    )
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most max_labelled rows
-    model = fit_ratios(gram_counts(labelled.where("fits").select("text", "toxic")).toArrow().to_pandas())
-    worst = evidence(spark.sparkContext.broadcast(model))
-    seen = labelled.where("not fits").select("toxic", worst("text").alias("evidence")).toPandas()
+    chosen = stored(usable.where(draw <= share * 2.0**63).withColumn("fits", draw % 4 != 0), "toxicity-labels")
+    counts = stored(word_counts(docs.select("doc_id", "text"), chosen), "toxicity-words")
+    if not counts.where("toxic > 0").count() or not counts.where("ordinary > 0").count():
+        return F.lit(0.0)
+    found = evidence(likelihood_ratios(counts).toArrow(), spark)
+    judged = docs.select("doc_id", "text").join(F.broadcast(chosen.where("not fits")), "doc_id")
+    seen: pd.DataFrame = judged.select("toxic", found("text").alias("evidence")).toPandas()
     if seen["toxic"].nunique() < 2:
         return F.lit(0.0)
-    slope, offset = _logistic(seen["evidence"].to_numpy(float), seen["toxic"].to_numpy(float))
-    return 1 / (1 + F.exp(-(F.lit(slope) * worst("text") + F.lit(offset))))
+    weight = seen["toxic"].map({kind: 1 / s for kind, s in shares.items()}).to_numpy(float)
+    slope, offset = _logistic(seen["evidence"].to_numpy(float), seen["toxic"].to_numpy(float), weight / weight.mean())
+    return 1 / (1 + F.exp(-(F.lit(slope) * found("text") + F.lit(offset))))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
