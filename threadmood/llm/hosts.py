@@ -26,7 +26,9 @@ RULES = (
 DAMPING = 0.85
 ROUNDS = 12
 
-_HOST = r"((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
+_HOST = r"^((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
+#: No host name is longer.  The pattern, which takes a stack frame per label, reads nothing longer either.
+MAX_HOST = 253
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -55,7 +57,8 @@ def host_links(pages: DataFrame) -> DataFrame:
     Takes (host, html).  A host also vouches for the domain it belongs to, and
     the domain for it, once per page, since they share an owner.
     """
-    named = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(f"(?://|@){_HOST}"), F.lit(1)), F.lower))
+    addressed = F.filter(F.regexp_extract_all("html", F.lit("(?://|@)([A-Za-z0-9.-]+)"), F.lit(1)), lambda name: F.length(name) <= MAX_HOST)
+    named = F.array_remove(F.array_distinct(F.transform(addressed, lambda name: F.lower(F.regexp_extract(name, _HOST, 1)))), "")
     outside = pages.where("host != '' and html is not null").select(F.col("host").alias("src"), F.explode(named).alias("dst"))
     outside = outside.where("src != dst").groupBy("src", "dst").agg(F.count("*").alias("weight"))
     domain = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)

@@ -26,7 +26,8 @@ TEXT_WEIGHT = 0.3
 #: Pages' worth of belief in the wider group when a narrower one is estimated.
 SMOOTHING = 5.0
 
-TAGS = r"(?s)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[#\w]+;"
+#: A script, style or comment that is never closed runs to the end of the page; so each character is read once.
+TAGS = r"(?s)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&[#\w]+;"
 
 
 def triples(text: str | None) -> np.ndarray:

@@ -242,15 +242,14 @@ def all_spans(text: str, weights: Weights) -> tuple[list[Span], list[Span]]:
     added, turn = [], 0
     reach = sorted(plain)
     for zone in zones(text):
-        for a, b, kind in best_spans(text, zone, weights):
-            while turn < len(reach) and reach[turn][1] <= zone[0][0]:
+        for a, b, kind in sorted(best_spans(text, zone, weights)):
+            while turn < len(reach) and reach[turn][1] <= a:
                 turn += 1
-            near = []
-            for s in reach[turn:]:
-                if s[0] >= b:
-                    break
-                near.append(s)
-            if not any(s[1] > a for s in near):
+            at, free = turn, True
+            while free and at < len(reach) and reach[at][0] < b:
+                free = reach[at][1] <= a
+                at += 1
+            if free:
                 added.append((a, b, kind))
     return plain, plain + added
 
