@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from threadmood.functions.columns import utc_date
 from threadmood.functions.text import with_text_forms
-from threadmood.operators import versions
+from threadmood.operators import campaigns, versions, voices
 from threadmood.operators.latest import latest_versions
 from threadmood.operators.threads import thread_trees as build_trees
 from threadmood.plans import jobs, scoring, training
@@ -151,3 +151,14 @@ def story_at_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current comment with its story's score and comment count as they stood when it was posted."""
     comments = latest_versions(read_table(spark, data_dir, "comments").select("id", "retrieved_on", "created_utc", "link_id"))
     return versions.story_at_posting(comments, read_table(spark, data_dir, "story_crawls"))
+
+
+def leading_voices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors with their comments, the answers they received and their influence on the discussion."""
+    comments = read_table(spark, data_dir, "comments").select("id", "retrieved_on", "parent_id", "author")
+    return voices.leading_voices(latest_versions(comments))
+
+
+def copy_paste_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts in other forums that spread one text, whole or lightly edited, with the size of their campaign."""
+    return campaigns.copy_paste_campaigns(spread_partitions(read_table(spark, data_dir, "outside_posts")))

@@ -104,10 +104,22 @@ STORY_CRAWLS = T.StructType(
     ]
 )
 
+# Posts in other forums, compared with each other to find copied texts.
+OUTSIDE_POSTS = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("author", T.StringType()),
+        T.StructField("forum", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("created_utc", T.LongType()),
+    ]
+)
+
 TABLES = {
     "comments": COMMENTS,
     "submissions": SUBMISSIONS,
     "hand_labels": HAND_LABELS,
     "map_regions": MAP_REGIONS,
     "story_crawls": STORY_CRAWLS,
+    "outside_posts": OUTSIDE_POSTS,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from threadmood import schemas
+from threadmood import schemas, workspace
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -89,6 +89,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     writer.parquet(path)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, so later steps start from files."""
+    path = workspace.new_run_dir(df.sparkSession, job)
+    write_parquet(df, path)
+    return read_parquet(df.sparkSession, path, df.schema)
+
+
 def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan yields too few partitions.
 
