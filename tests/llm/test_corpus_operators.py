@@ -86,6 +86,16 @@ def test_short_benchmark_texts_are_found_despite_edits():
     assert [(r["item"], r["edits"]) for r in found] == [(0, 2)]
 
 
+def test_shortest_benchmark_texts_must_occur_unchanged():
+    index = decontamination.PassageIndex(["Who wrote it?", "twelve apes", "yes", "", None])
+    found = {t: [(r["item"], t[r["start"] : r["end"]]) for r in index.search(t)] for t in (
+        "é: who wrote\tit? he", "who wrote at?", "twelve apes", "twelve apesx twelve apes!", "stwelve apes", " Yes", "oh yes", "", "   "
+    )}
+    assert [f for f in found.values()] == [
+        [(0, "who wrote\tit?")], [], [(1, "twelve apes")], [(1, "twelve apes")], [], [(2, " Yes")], [], [], []
+    ]
+
+
 @pytest.mark.parametrize("gathered", [2_000_000, 300])
 def test_repeats_match_brute_force(spark, prose, monkeypatch, gathered):
     monkeypatch.setattr(repeats, "GATHERED", gathered)

@@ -4,7 +4,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from threadmood.llm import hosts, language, personal
+from threadmood.llm import decontamination, hosts, language, personal
 
 
 def test_endless_host_names(spark):
@@ -32,3 +32,13 @@ def test_many_addresses_take_linear_time():
 
     seconds(100)
     assert seconds(16_000) < 12 * max(0.05, seconds(4_000))
+
+
+def test_ruled_lines_in_documents_and_benchmark():
+    line = "-" * 90
+    index = decontamination.PassageIndex(["name and score " + line + " total", "=-" * 60])
+    started = time.monotonic()
+    assert {r["item"] for r in index.search("a" * 50 + "-" * 1_000_000)} == {0}
+    assert {r["item"] for r in index.search("=-" * 500_000)} == {1}
+    assert {r["item"] for r in index.search("-" * 50_000 + " total " + "x" * 300)} == {0}
+    assert time.monotonic() - started < 10

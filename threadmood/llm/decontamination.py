@@ -6,12 +6,16 @@ the q-gram lemma such an occurrence shares at least
 ``WINDOW + 1 - Q * (EDITS + 1)`` q-grams with the text, all on neighbouring
 diagonals.  Shared q-grams are counted in overlapping diagonal bands; only
 regions that reach the bound are aligned.
+
+Benchmark texts under ``SHORTEST`` bytes must occur unchanged and as whole
+words; those under ``Q`` bytes ("yes") only count as the text of a whole document.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -26,12 +30,15 @@ EDITS = 5
 Q = 10
 #: Diagonals per band, without the overlap of EDITS diagonals with the next one.
 BAND = 8
-#: Benchmark texts shorter than this occur by chance and are not searched for.
+#: Benchmark texts shorter than this are matched without edits.
 SHORTEST = 30
 #: Benchmark bytes searched for in one pass over the documents.
 PASS_BYTES = 32 << 20
 FILTER_BITS = 24
 
+#: Text that repeats itself after so many bytes or fewer is read only near its ends.
+PERIOD = 8
+
 _FOLDED = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 MATCH = "array<struct<item:int,start:int,end:int,edits:int>>"
 
@@ -58,6 +65,25 @@ def _slots(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
+def _repetitive(keys: np.ndarray) -> np.ndarray:
+    """Which q-grams lie deep inside text that repeats itself, such as a ruled line.
+
+    More than two windows on both sides repeat as well, so whatever matches
+    there also matches where the repetition begins.
+    """
+    around, deep = 2 * WINDOW, np.zeros(len(keys), bool)
+    for period in range(1, PERIOD + 1):
+        if len(keys) <= 2 * around + period:
+            break
+        same = np.concatenate(([0], np.cumsum(keys[period:] == keys[:-period])))
+        deep[around + period : len(keys) - around + 1] |= same[2 * around :] - same[: -2 * around] == 2 * around
+    return deep
+
+
+def _whole_words(data: bytes, start: int, end: int) -> bool:
+    return not (data[start - 1 : start + 1] if start else b" ").isalnum() and not (data[end - 1 : end + 1] if end < len(data) else b" ").isalnum()
+
+
 def _needed(window: int) -> tuple[int, int]:
     """Edits allowed in a window of so many bytes, and the q-grams that must then be shared."""
     edits = window * EDITS // WINDOW
@@ -70,9 +96,11 @@ class PassageIndex:
     def __init__(self, texts: list[str | None]):
         self.texts = [folded(t) for t in texts]
         keys, items, places = [], [], []
+        self.short = np.array([len(data) < SHORTEST for data in self.texts], bool)
+        self.whole = {data.strip(): i for i, data in enumerate(self.texts) if len(data) < Q and data.strip()}
         for i, data in enumerate(self.texts):
-            if len(data) >= SHORTEST:
-                found = gram_keys(data)
+            if len(data) >= Q:
+                found = gram_keys(data)[: 1 if self.short[i] else None]
                 keys.append(found)
                 items.append(np.full(len(found), i))
                 places.append(np.arange(len(found)))
@@ -89,10 +117,13 @@ class PassageIndex:
     def search(self, text: str | None) -> list[dict]:
         """Leaks in ``text``: item (position in the list), start and end (code points), edits."""
         data = folded(text)
+        if len(data) < SHORTEST and data.strip() in self.whole:
+            return [{"item": self.whole[data.strip()], "start": 0, "end": len(text), "edits": 0}]
         keys = gram_keys(data)
         at = np.flatnonzero(self.seen[_slots(keys)])
         if not len(at):
             return []
+        at = at[~_repetitive(keys)[at]]
         low = np.searchsorted(self.keys, keys[at], "left")
         count = np.searchsorted(self.keys, keys[at], "right") - low
         if not count.any():
@@ -100,13 +131,24 @@ class PassageIndex:
         where = np.repeat(at, count)
         entry = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
         item, place = self.items[entry], self.places[entry]
-        found = []
-        for i, start, end, edits in self._regions(data, where, item, place):
+        short, found = self.short[item], []
+        for i, start, end, edits in chain(
+            self._unchanged(data, where[short], item[short]), self._regions(data, where[~short], item[~short], place[~short])
+        ):
             first = len(data[:start].decode(errors="ignore"))
             found.append({"item": i, "start": first, "end": first + len(data[start:end].decode(errors="ignore")), "edits": edits})
         return found
 
+    def _unchanged(self, data: bytes, where: np.ndarray, item: np.ndarray) -> Iterator[tuple]:
+        """Short texts that stand in ``data`` as they are; ``where`` holds the places of their first q-gram."""
+        for start, i in zip(where.tolist(), item.tolist(), strict=True):
+            end = start + len(self.texts[i])
+            if data[start:end] == self.texts[i] and _whole_words(data, start, end):
+                yield i, start, end, 0
+
     def _regions(self, data: bytes, where: np.ndarray, item: np.ndarray, place: np.ndarray) -> Iterator[tuple]:
+        if not len(where):
+            return
         diagonal = where - place
         band = diagonal // BAND
         shared = diagonal % BAND < EDITS  # also in the overlap of the band before
@@ -202,7 +244,7 @@ def benchmark_passes(benchmark: DataFrame) -> Iterator[pd.DataFrame]:
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, start, end, edits): where documents hold benchmark passages.
 
-    start and end are code points of the document.  Null and short texts on
+    start and end are code points of the document.  Null and blank texts on
     either side never match; of repeated benchmark texts the smallest item_id
     is named; repeated documents are reported one by one.
     """
