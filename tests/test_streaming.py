@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from threadmood import schemas
 from threadmood.operators import rates
 from threadmood.operators.latest import earliest_versions
-from threadmood.streaming import aggregates, dedup
+from threadmood.streaming import aggregates, dedup, spells
 from threadmood.streaming.io import read_stream
 
 
@@ -115,3 +116,28 @@ def test_continuous_daily_rates_pick_up_new_files(spark, small_dir, scratch_dir)
         query.stop()
     got = aggregates.daily_rates_from(spark, out)
     assert sum(r["n_rows"] for r in got.collect()) == comments.count()
+
+
+def test_late_comments_join_busy_spells(spark, scratch_dir):
+    # Made-up posting times: spells of steps up to an hour, with pauses just over an hour between them.
+    rng = random.Random(8)
+    rows = []
+    for story in range(12):
+        now = 1_500_000_000 + rng.randrange(9_999)
+        for i in range(60):
+            now += rng.choice([0, 5, 700, 3_599, 3_600, 3_600, 3_601, 9_000])
+            rows += [(f"{story}-{i}", f"t3_story{story}", now)] * rng.randint(1, 2)
+    want = set()
+    for story in range(12):
+        times = sorted({(t, i) for i, link, t in rows if link == f"t3_story{story}"})
+        cuts = [0] + [k for k in range(1, len(times)) if times[k][0] - times[k - 1][0] > 3_600] + [len(times)]
+        want |= {(f"story{story}", times[a][0], times[b - 1][0], b - a) for a, b in zip(cuts, cuts[1:], strict=False) if b - a >= 5}
+    rng.shuffle(rows)
+    incoming, out, ck = (_stage(scratch_dir, name) for name in ("incoming", "out", "ck"))
+    os.makedirs(incoming)
+    for k in range(3):
+        part = spark.createDataFrame(rows[k::3], "id string, link_id string, created_utc long")
+        _deliver(part, _stage(scratch_dir, f"staging{k}"), incoming, f"p{k}")
+        got = spells.stream_busy_spells(read_stream(spark, incoming, schemas.COMMENTS), out, ck)
+    read = got.select("story_key", F.unix_timestamp("spell_start"), F.unix_timestamp("spell_end"), "n_comments")
+    assert len(want) > 20 and sorted(map(tuple, read.collect())) == sorted(want)

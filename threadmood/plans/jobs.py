@@ -27,6 +27,7 @@ from threadmood.sources.tables import read_parquet, read_table, spread_partition
 from threadmood.streaming import aggregates as stream_aggregates
 from threadmood.streaming import dedup as stream_dedup
 from threadmood.streaming import scoring as stream_scoring
+from threadmood.streaming import spells as stream_spells
 from threadmood.streaming.io import read_stream
 
 
@@ -344,6 +345,15 @@ def stream_story_activity(
     return stream_aggregates.stream_story_activity(stream, out, ck)
 
 
+def stream_busy_spells(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream comments and report when each story was busy."""
+    out, ck = _stream_dirs(spark, "stream_spells", run_dir)
+    stream = read_stream(spark, table_path(data_dir, "comments"), schemas.COMMENTS, max_files_per_trigger)
+    return stream_spells.stream_busy_spells(stream, out, ck)
+
+
 def stream_score_comments(
     spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
