@@ -47,6 +47,15 @@ def test_pairs_stay_whole_beside_a_huge_text(spark):
         assert set(Counter(r["shard"] for r in rows).values()) == {400}
 
 
+def test_sharding_shuffles_whole_rows_once(spark, documents, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sharding.shard(documents, shards=7).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\n]*\brow#", capsys.readouterr().out)) == 1
+
+
 def test_simhash_groups_match_all_pairs(spark, documents, prose):
     long = prose(400, 3)
     near = [(1000 + i, long + f" end{i}", "s0", 0) for i in range(12)]

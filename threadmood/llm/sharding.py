@@ -137,28 +137,30 @@ def shard(docs: DataFrame, shards: int = 24, rounds: int = 4, carry: Sequence[st
     ends = [sum(free[: s + 1]) / max(1, sum(free)) for s in range(shards)]
     filler = F.size(F.filter(F.array(*[F.lit(e) for e in ends[:-1]]), lambda end: end <= _unit("place", F.lit("fill"))))
     kept = [F.col("`" + c.replace("`", "``") + "`") for c in carry or docs.columns if c.lower() not in ("shard", "slot")]
-    placed = (
-        _described(docs.select("doc_id", "text", F.struct(*kept).alias("row")))
-        .drop("doc_id", "text")
-        .join(homes, ["link", "piece"], "left")
-        .select(
-            "row",
-            F.coalesce("home", filler).alias("first"),
-            # Linked documents come first in their shard, so that what exceeds a quota is unlinked.
-            (F.shiftright("place", 1) + F.when(F.col("home").isNull(), F.lit(2**62)).otherwise(F.lit(0))).alias("turn"),
-        )
+    # Rows of one spot are copies and lie side by side, so only narrow rows are put in order.
+    spot = F.shiftright("place", 1).alias("spot")
+    spots = (
+        narrow.join(homes, ["link", "piece"], "left")
+        .select(spot, F.struct(F.col("home").isNull().alias("single"), F.coalesce("home", filler).alias("first")).alias("to"))
+        .groupBy("spot")
+        .agg(F.min("to").alias("to"), F.count("*").alias("copies"))
     )
+    # Linked documents come first in their shard, so that what exceeds a quota is unlinked.
+    turn = F.col("spot") + F.when(F.col("to.single"), F.lit(2**62)).otherwise(F.lit(0))
+    spots = stored(spots.select("spot", "copies", "to.first", turn.alias("turn")), "shard-spots")
     counts = [0] * shards
-    tally = narrow.join(homes, ["link", "piece"], "left").groupBy(F.coalesce("home", filler).alias("first"))
-    for r in tally.count().collect():  # one row per shard
-        counts[r["first"]] = r["count"]
+    for r in spots.groupBy("first").agg(F.sum("copies").alias("n")).collect():  # one row per shard
+        counts[r["first"]] = r["n"]
 
     # Rows beyond a quota are numbered over all shards and fill the free slots in turn.
     over = [max(0, c - q) for c, q in zip(counts, quotas, strict=True)]
     under = [max(0, q - c) for c, q in zip(counts, quotas, strict=True)]
     over_start = [sum(over[:s]) for s in range(shards)]
     under_end = [sum(under[: s + 1]) for s in range(shards)]
-    numbered = running_total(placed, "first", "turn", None, "number")
+    starts = running_total(spots, "first", "turn", "copies", "end").select("spot", "first", (F.col("end") - F.col("copies")).alias("start"))
+    copy = F.row_number().over(Window.partitionBy("spot").orderBy("spot")) - 1
+    rows = _described(docs.select("doc_id", "text", F.struct(*kept).alias("row"))).select("row", spot)
+    numbered = rows.withColumn("copy", copy).join(starts, "spot").withColumn("number", F.col("start") + F.col("copy"))
     excess = F.col("number") - _pick(quotas, F.col("first"))
     spare = excess + _pick(over_start, F.col("first"))
     refuge = F.size(F.filter(F.array(*[F.lit(e) for e in under_end[:-1]]), lambda end: end <= F.col("spare")))
