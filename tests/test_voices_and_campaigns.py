@@ -36,6 +36,28 @@ def test_influence_solves_its_equations(spark):
     assert voices.leading_voices(spark.createDataFrame([], "id string, parent_id string, author string")).count() == 0
 
 
+@pytest.mark.parametrize("shape", ["crowd", "rings", "hubs"])
+def test_influence_settles_within_few_jobs(spark, monkeypatch, shape):
+    rng, size = random.Random(8), 120
+    answered = {
+        "crowd": lambda a, k: rng.randrange(size),
+        "rings": lambda a, k: a // 3 * 3 + (a + 1) % 3,
+        "hubs": lambda a, k: rng.randrange(4) if k else (a + 1) % size,
+    }[shape]
+    pairs = sorted({(a, b) for a in range(size) for k in range(3) if (b := answered(a, k)) != a})
+    flow = np.zeros((size, size))
+    for a, b in pairs:
+        flow[b, a] = 0.85 / sum(src == a for src, _ in pairs)
+    want = np.linalg.solve(np.eye(size) - flow, np.ones(size))
+    written, store = [], voices.stored
+    monkeypatch.setattr(voices, "stored", lambda df, job: written.append(job) or store(df, job))
+    steps = spark.createDataFrame([(f"a{a}", f"a{b}", float(flow[b, a])) for a, b in pairs], "src string, dst string, share double")
+    found = {r["author"]: r["visits"] for r in voices.visits_of_walks(steps, 0.85, 1e-8).collect()}
+    assert sorted(found) == sorted({f"a{b}" for _, b in pairs})
+    assert all(visits == pytest.approx(want[int(name[1:])], rel=1e-6) for name, visits in found.items())
+    assert len(written) <= 6
+
+
 def _posts(spark):
     """Copies, edited copies, and many different posts under one long signature."""
     rng = random.Random(5)
