@@ -46,6 +46,19 @@ def test_vocabulary_cap_and_empty_error(spark):
         features.vocabulary_model(empty)
 
 
+def test_vocabulary_model_takes_all_terms_at_once(spark, monkeypatch):
+    terms = ['a "b"', "", "line\nbreak", "\\", "é\u2028😀", *(f"t{i}" for i in range(3000))]
+    vocab = spark.createDataFrame([(t, i, 10, 10) for i, t in enumerate(terms)], "term string, term_index int, df long, tf long")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(1) or send(*a, **k))
+    model = features.vocabulary_model(vocab)
+    assert len(calls) < 1000
+    assert model.vocabulary == terms and model.getVocabSize() == len(terms)
+    row = model.transform(spark.createDataFrame([(["t7", "t7", "\\", "unknown"],)], "tokens array<string>")).first()
+    assert row["features"].indices.tolist() == [3, 12] and row["features"].values.tolist() == [1.0, 1.0]
+
+
 def test_binary_features_are_presence_only(spark):
     pairs = spark.createDataFrame(
         [("x", ["a", "a", "zz"]), ("x", ["b"]), ("y", ["zz"]), ("z", [])], "Input_id string, tokens array<string>"
